@@ -125,22 +125,14 @@ class HadoopFiles:
         fs.rename(tmp, target)
 
     def read_text(self, path: str) -> str:
-        fs = self._fs(path)
-        stream = fs.open(self._path(path))
+        stream = self._fs(path).open(self._path(path))
         try:
-            out = bytearray()
-            buf = self._jvm.java.nio.ByteBuffer.allocate(1 << 16).array()
-            while True:
-                n = stream.read(buf)
-                if n <= 0:
-                    break
-                out.extend(bytes(buf)[:n])
-            return out.decode("utf-8")
+            return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
 
     def concat_into(self, target: str, parts: list) -> None:
-        """Byte-concatenate ``parts`` in order into ``target`` (replacing it), then delete the parts.
+        """Byte-concatenate ``parts`` in order into ``target``, replacing it.
 
         The copy streams between file systems in the Spark driver JVM; file
         contents never enter Python.
