@@ -17,18 +17,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OUTER_JUNK = r"^[\s\p{Cntrl}]+|[\s\p{Cntrl}]+$"
-_DATE_SHAPE = r"(?s)^\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?$"
-_DATE_HEAD = r"^\d{4}(-\d{1,2}(-\d{1,2})?)?"
+# Date text shape, allowing outer white space and control characters, and the
+# date head (year, optional month, optional day) captured as group 1.
+_DATE_SHAPE = r"(?s)^[\s\p{Cntrl}]*\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?[\s\p{Cntrl}]*$"
+_DATE_HEAD = r"^[\s\p{Cntrl}]*(\d{4}(-\d{1,2}(-\d{1,2})?)?)"
 
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def date_from_text(c: Column) -> Column:
     """The date named by valid date text, else null (never raises)."""
-    cleaned = F.regexp_replace(c, _OUTER_JUNK, "")
-    head = F.regexp_extract(cleaned, _DATE_HEAD, 0)
-    return F.when(cleaned.rlike(_DATE_SHAPE), F.try_to_date(head))
+    head = F.regexp_extract(c, _DATE_HEAD, 1)
+    return F.when(c.rlike(_DATE_SHAPE), F.try_to_date(head))
 
 
 def is_invalid_date_text(c: Column) -> Column:

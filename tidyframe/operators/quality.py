@@ -25,6 +25,8 @@ from tidyframe.operators.rules import RULE_KINDS, Rule, any_rule, error_labels,
 
 ERRORS = "validation_errors"
 COPIES = "copies"
+# Internal flag on assessed frames: true when no rule fires.
+VALID_FLAG = "__valid"
 
 
 def _fresh(df: DataFrame, base: str) -> str:
@@ -58,26 +60,34 @@ def assess(
     overrides: Optional[RoleOverrides] = None,
     copies: str = COPIES,
 ) -> DataFrame:
-    """Distinct records with ``copies`` and ``validation_errors`` ("" when valid)."""
+    """Distinct records with ``copies``, ``validation_errors`` ("" when valid) and a validity flag.
+
+    The flag is a plain boolean (no rule fires), so filters on it short-circuit
+    and Catalyst can evaluate them before the shuffle; the label text is only
+    built where it is kept.
+    """
     rules = rules_for(df.schema, overrides) if rules is None else rules
     columns = df.columns
     return dedupe_with_copies(df, copies).select(
-        *[col(c) for c in columns], col(copies), error_labels(rules).alias(ERRORS)
+        *[col(c) for c in columns],
+        col(copies),
+        error_labels(rules).alias(ERRORS),
+        (~any_rule(rules)).alias(VALID_FLAG),
     )
 
 
-def is_valid(errors: Column = None) -> Column:
-    return (col(ERRORS) if errors is None else errors) == F.lit("")
+def is_valid() -> Column:
+    return col(VALID_FLAG)
 
 
 def valid_part(assessed: DataFrame, copies: str = COPIES) -> DataFrame:
     """Distinct records breaking no rule, with the input's columns."""
-    return assessed.filter(is_valid()).drop(copies, ERRORS)
+    return assessed.filter(is_valid()).drop(copies, ERRORS, VALID_FLAG)
 
 
 def invalid_part(assessed: DataFrame, copies: str = COPIES) -> DataFrame:
     """Distinct records breaking a rule, with ``validation_errors``."""
-    return assessed.filter(~is_valid()).drop(copies)
+    return assessed.filter(~is_valid()).drop(copies, VALID_FLAG)
 
 
 def valid_rows(df: DataFrame, overrides: Optional[RoleOverrides] = None) -> DataFrame:

@@ -13,8 +13,9 @@ Five steps run in this order, each on the output of the one before:
    holds ``date``) add ``Year``, ``Month``, ``Quarter``, ``Week`` (ISO) and
    ``Day``, replacing same-named columns in place, ignoring case.
 
-Each step is available alone; :func:`standardize` fuses all of them into a
-single projection, so there is one ``Project`` node however wide the table.
+Each step is available alone; :func:`standardize` fuses the column rewrites
+into one projection and adds the calendar columns in a second one over the
+converted date.
 """
 
 from __future__ import annotations
@@ -42,15 +43,15 @@ def _calendar_parts(d: Column) -> Dict[str, Column]:
     }
 
 
-def _with_calendar(columns: Dict[str, Column], order: List[str], d: Column) -> List[Column]:
-    """Project ``columns`` in ``order``, adding or replacing the calendar columns."""
-    parts = _calendar_parts(d)
+def _calendar_select(order: List[str]) -> List[Column]:
+    """Project ``order`` and add or replace the calendar columns from ``_calendar_day``."""
+    parts = _calendar_parts(F.col("_calendar_day"))
     out: List[Column] = []
     used = set()
     for name in order:
         match = next((k for k in CALENDAR_COLUMNS if k.lower() == name.lower()), None)
         if match is None:
-            out.append(columns[name].alias(name))
+            out.append(col(name))
         elif match not in used:
             out.append(parts[match].alias(match))
             used.add(match)
@@ -58,13 +59,7 @@ def _with_calendar(columns: Dict[str, Column], order: List[str], d: Column) -> L
     return out
 
 
-def standardize_columns(
-    binding: RoleBinding,
-    fold_case_first: bool = False,
-    keep_numeric: bool = False,
-    steps: tuple = ("trim", "branch", "currency", "dates", "calendar"),
-) -> List[Column]:
-    """Column expressions for the chosen steps over a bound schema."""
+def _converted(binding: RoleBinding, fold_case_first: bool, keep_numeric: bool, steps: tuple):
     schema = binding.schema
     exprs: Dict[str, Column] = {}
     types: Dict[str, T.DataType] = {}
@@ -88,14 +83,65 @@ def standardize_columns(
             data_type = T.DateType()
         exprs[name] = c
         types[name] = data_type
-    order = [f.name for f in schema.fields]
-    if "calendar" in steps and binding.calendar_source is not None:
-        source = binding.calendar_source
-        d = exprs[source] if "dates" in steps and source in converts else to_calendar_date(
-            exprs[source], types[source]
-        )
-        return _with_calendar(exprs, order, d)
-    return [exprs[name].alias(name) for name in order]
+    return exprs, types, converts
+
+
+ALL_STEPS = ("trim", "branch", "currency", "dates", "calendar")
+
+
+def standardize_frame(
+    df: DataFrame,
+    binding: Optional[RoleBinding] = None,
+    fold_case_first: bool = False,
+    keep_numeric: bool = False,
+    steps: tuple = ALL_STEPS,
+) -> DataFrame:
+    """Apply the chosen steps to ``df`` (which must have ``binding``'s schema).
+
+    Column rewrites are one projection; the calendar columns come from a
+    second projection over the already converted source date, so the date
+    text is parsed once per row, not once per calendar column.
+    """
+    binding = binding or bind_roles(df.schema)
+    exprs, types, converts = _converted(binding, fold_case_first, keep_numeric, steps)
+    order = [f.name for f in binding.schema.fields]
+    first = [exprs[name].alias(name) for name in order]
+    if "calendar" not in steps or binding.calendar_source is None:
+        return df.select(*first)
+    source = binding.calendar_source
+    if "dates" in steps and source in converts:
+        day = col(source)
+    else:
+        day = to_calendar_date(col(source), types[source])
+    converted = df.select(*first).withColumn("_calendar_day", day)
+    return converted.select(*_calendar_select(order))
+
+
+def standardize_columns(
+    binding: RoleBinding,
+    fold_case_first: bool = False,
+    keep_numeric: bool = False,
+    steps: tuple = ALL_STEPS,
+) -> List[Column]:
+    """The steps as column expressions for a single ``select`` (calendar parts inline)."""
+    exprs, types, converts = _converted(binding, fold_case_first, keep_numeric, steps)
+    order = [f.name for f in binding.schema.fields]
+    if "calendar" not in steps or binding.calendar_source is None:
+        return [exprs[name].alias(name) for name in order]
+    source = binding.calendar_source
+    d = exprs[source] if "dates" in steps and source in converts else to_calendar_date(exprs[source], types[source])
+    parts = _calendar_parts(d)
+    out: List[Column] = []
+    used = set()
+    for name in order:
+        match = next((k for k in CALENDAR_COLUMNS if k.lower() == name.lower()), None)
+        if match is None:
+            out.append(exprs[name].alias(name))
+        elif match not in used:
+            out.append(parts[match].alias(match))
+            used.add(match)
+    out.extend(parts[k].alias(k) for k in CALENDAR_COLUMNS if k not in used)
+    return out
 
 
 def standardize(
@@ -106,12 +152,12 @@ def standardize(
 ) -> DataFrame:
     """Apply all five steps as one projection."""
     binding = bind_roles(df.schema, overrides)
-    return df.select(*standardize_columns(binding, fold_case_first, keep_numeric))
+    return standardize_frame(df, binding, fold_case_first, keep_numeric)
 
 
 def _one_step(df: DataFrame, step: str, overrides: Optional[RoleOverrides] = None, **kw) -> DataFrame:
     binding = bind_roles(df.schema, overrides)
-    return df.select(*standardize_columns(binding, steps=(step,), **kw))
+    return standardize_frame(df, binding, steps=(step,), **kw)
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
@@ -148,6 +194,7 @@ __all__ = [
     "date_from_text",
     "standardize",
     "standardize_columns",
+    "standardize_frame",
     "standardize_currency",
     "trim_strings",
     "upper_branch",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tidyframe.functions.roles import RoleBinding, RoleOverrides, bind_roles
 from tidyframe.operators import quality
 from tidyframe.operators.rules import default_rules
-from tidyframe.operators.standardize import standardize_columns
+from tidyframe.operators.standardize import standardize_frame
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,7 @@ class Cleaned:
 
     @property
     def standardized(self) -> DataFrame:
-        cols = standardize_columns(self.binding, self.fold_case_first, self.keep_numeric)
-        return self.valid.select(*cols)
+        return standardize_frame(self.valid, self.binding, self.fold_case_first, self.keep_numeric)
 
     def persist(self, storage_level=None) -> "Cleaned":
         from pyspark import StorageLevel

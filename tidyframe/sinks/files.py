@@ -10,6 +10,8 @@ import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FORMATS = ("csv", "parquet", "avro")
 
@@ -51,11 +53,24 @@ def csv_read_options() -> dict:
     return opts
 
 
+def csv_ready(df: DataFrame) -> DataFrame:
+    """Render array, map and struct columns as JSON text, which CSV can hold."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    if not any(isinstance(f.dataType, nested) for f in df.schema.fields):
+        return df
+    cols = []
+    for f in df.schema.fields:
+        c = F.col("`" + f.name.replace("`", "``") + "`")
+        cols.append(F.to_json(c).alias(f.name) if isinstance(f.dataType, nested) else c)
+    return df.select(*cols)
+
+
 def write_data(df: DataFrame, output_format: str, path: str, partition_by: Optional[str] = None) -> str:
     """Write ``df`` to ``path`` as CSV, Parquet (Snappy) or Avro, replacing earlier output.
 
     ``partition_by`` names one column to split Parquet or Avro output into
-    subfolders; CSV output is never partitioned.
+    subfolders; CSV output is never partitioned, and nested values are written
+    to CSV as JSON text.
     """
     fmt = check_format(output_format)
     writer = df.write.mode("overwrite")
@@ -64,6 +79,7 @@ def write_data(df: DataFrame, output_format: str, path: str, partition_by: Optio
             raise ValueError(f"partition column {partition_by!r} is not in the data")
         writer = writer.partitionBy(partition_by)
     if fmt == "csv":
+        writer = csv_ready(df).write.mode("overwrite")
         writer.options(**csv_options()).csv(path)
     elif fmt == "parquet":
         writer.option("compression", "snappy").parquet(path)
@@ -163,6 +179,7 @@ def write_single_csv(df: DataFrame, path: str, empty_line: str = NO_ERRORS_LINE)
     single file. With no rows the file holds only ``empty_line``.
     """
     spark = df.sparkSession
+    df = csv_ready(df)
     files = HadoopFiles(spark)
     staging = f"{path}.parts-{uuid.uuid4().hex}"
     opts = csv_options()
