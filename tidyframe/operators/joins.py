@@ -45,20 +45,21 @@ def rows_without_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame
 
 
 def salted_left_join(
-    facts: DataFrame, dimension: DataFrame, key: str, salts: int = 16, columns: Sequence[str] = ()
+    facts: DataFrame, dimension: DataFrame, key, salts: int = 16, columns: Sequence[str] = ()
 ) -> DataFrame:
     """Left join ``facts`` to a dimension with one row per key, salting hot keys.
 
-    Each fact row gets a salt from a hash of the row; the dimension is
-    replicated once per salt. A key holding a third of all fact rows is then
-    split over ``salts`` tasks instead of one. Spark's adaptive skew handling
-    still applies on top.
+    ``key`` is a column name or a list of names. Each fact row gets a salt
+    from a hash of the row; the dimension is replicated once per salt. A key
+    holding a third of all fact rows is then split over ``salts`` tasks
+    instead of one. Spark's adaptive skew handling still applies on top.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     salt = "_salt"
-    picked = dimension.select(col(key), *[col(c) for c in columns])
+    picked = dimension.select(*[col(k) for k in keys], *[col(c) for c in columns])
     fanned = picked.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = facts.withColumn(salt, F.pmod(F.xxhash64(*[col(c) for c in facts.columns]), F.lit(salts)))
-    return salted.join(fanned, on=[key, salt], how="left").drop(salt).select(
+    return salted.join(fanned, on=keys + [salt], how="left").drop(salt).select(
         *[col(c) for c in facts.columns], *[col(c) for c in columns]
     )
 
