@@ -82,3 +82,33 @@ def unknown_branch_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     branches = read_table(spark, tables_dir, "bank_branch").select(F.upper(col("branch_name")).alias("branch_name"))
     return per_branch.join(joins.broadcast_if_small(branches), on="branch_name", how="left_anti")
+
+
+def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections that cannot apply: updates or deletes naming a transaction absent at that moment.
+
+    The current table is the latest landed version of each transaction; the
+    reason says whether the transaction never landed or was deleted by an
+    earlier change.
+    """
+    from tidyframe.plans.transactions import transactions as landed
+
+    current = history.latest_per_key(landed(spark, tables_dir), ["txn_id"], ["ingested_at", "load_batch"])
+    changes = read_table(spark, tables_dir, "txn_correction")
+    out = history.ignored_changes(current, changes, "txn_id", "change_id", "changed_at", "op")
+    return out.select("change_id", "txn_id", "op", "changed_at", "reason_ignored")
+
+
+def orphan_customer_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer codes of clean transactions that no version of the customer master holds."""
+    rows = clean_transactions(spark, tables_dir)
+    return joins.orphan_keys(
+        rows,
+        customers(spark, tables_dir),
+        CUSTOMER_KEY,
+        [
+            F.count(F.lit(1)).cast("bigint").alias("records"),
+            F.min("txn_date").alias("first_txn_date"),
+            F.max("txn_date").alias("last_txn_date"),
+        ],
+    )
