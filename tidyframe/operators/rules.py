@@ -54,13 +54,23 @@ class Rule:
     condition: Column
 
 
+def any_of(conditions: List[Column]) -> Column:
+    """OR of ``conditions`` as a balanced tree, so very wide tables stay shallow."""
+    if not conditions:
+        return F.lit(False)
+    while len(conditions) > 1:
+        paired = [a | b for a, b in zip(conditions[0::2], conditions[1::2])]
+        if len(conditions) % 2:
+            paired.append(conditions[-1])
+        conditions = paired
+    return conditions[0]
+
+
 def default_rules(binding: RoleBinding) -> List[Rule]:
     """The rule list for a role binding, in label order."""
     rules: List[Rule] = []
     if binding.required:
-        any_null = F.lit(False)
-        for name in binding.required:
-            any_null = any_null | col(name).isNull()
+        any_null = any_of([col(name).isNull() for name in binding.required])
         rules.append(Rule("nulls", LABEL_NULLS, None, any_null))
     for name in binding.date:
         cond = is_invalid_date_value(col(name), binding.data_type(name))
@@ -93,8 +103,4 @@ def error_labels(rules: List[Rule]) -> Column:
 
 def any_rule(rules: List[Rule], kind: Optional[str] = None) -> Column:
     """True when any rule (of one kind, if given) fires."""
-    selected = [r.condition for r in rules if kind is None or r.kind == kind]
-    out = F.lit(False)
-    for cond in selected:
-        out = out | cond
-    return out
+    return any_of([r.condition for r in rules if kind is None or r.kind == kind])
