@@ -55,3 +55,30 @@ def test_dotted_names_and_nested_types(spark, scratch):
     error_file = os.path.join(scratch, "reports", "nested_error_report.csv")
     with open(error_file) as fh:
         assert '{""k"":""w""}' in fh.read()
+
+
+def test_timestamps_without_zone_are_temporal(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 5, 23, 30),)], "ts timestamp_ntz")
+    assert bind_roles(df.schema).temporal == ("ts",)
+    assert clean(df).standardized.first().ts == dt.date(2024, 1, 5)
+
+
+def test_csv_partition_column_is_ignored_with_a_warning(spark, scratch):
+    import pytest
+
+    from tidyframe.sinks.files import write_data
+
+    df = spark.createDataFrame([(1, "a")], "id bigint, g string")
+    with pytest.warns(UserWarning, match="not partitioned"):
+        write_data(df, "csv", os.path.join(scratch, "csv"), partition_by="g")
+
+
+def test_missing_jdbc_driver_is_a_clear_error(spark):
+    import pytest
+
+    from tidyframe.sources import jdbc
+
+    # made-up connection settings; no such server is contacted
+    source = jdbc.connector_for("postgresql", "db.example", "bank", "etl", "not-a-real-password")
+    with pytest.raises(jdbc.MissingDriver, match="org.postgresql.Driver"):
+        jdbc.read_table(spark, source, "banking.transactions")

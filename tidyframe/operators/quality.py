@@ -18,6 +18,7 @@ from typing import Iterable, List, Optional
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidyframe.functions.columns import col
 from tidyframe.functions.roles import RoleOverrides
@@ -36,6 +37,14 @@ def _fresh(df: DataFrame, base: str) -> str:
     return name
 
 
+def check_comparable(df: DataFrame) -> None:
+    """Raise a clear error for columns whose values cannot be compared for equality."""
+    variant = getattr(T, "VariantType", None)
+    bad = [f.name for f in df.schema.fields if variant is not None and isinstance(f.dataType, variant)]
+    if bad:
+        raise TypeError(f"variant columns cannot be de-duplicated; cast them to string or JSON first: {bad}")
+
+
 def dedupe_with_copies(df: DataFrame, copies: str = COPIES) -> DataFrame:
     """One row per distinct record with ``copies``, the number of input rows equal to it.
 
@@ -45,11 +54,13 @@ def dedupe_with_copies(df: DataFrame, copies: str = COPIES) -> DataFrame:
     """
     if copies in df.columns:
         raise ValueError(f"column {copies!r} already exists")
+    check_comparable(df)
     return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """Distinct records on raw values (an aggregate, so maps are accepted too)."""
+    check_comparable(df)
     count = _fresh(df, "n")
     return df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(count)).drop(count)
 

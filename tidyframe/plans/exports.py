@@ -95,6 +95,9 @@ def _clean_table(table: str):
 clean_accounts = _clean_table("bank_account")
 clean_customers = _clean_table("bank_customer")
 clean_corrections = _clean_table("txn_correction")
+clean_orders = _clean_table("orders")
+clean_lineitem = _clean_table("lineitem")
+clean_events = _clean_table("events")
 
 
 def multi_table_etl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,22 +60,25 @@ class BatchLoader:
         return batches
 
     def run(self, source: DataFrame, max_batches: Optional[int] = None) -> List[str]:
-        """Process the next ``max_batches`` unfinished batches (all if None); return them."""
+        """Process the next ``max_batches`` unfinished batches (all if None); return them.
+
+        The unfinished labels are read first (their number grows with the
+        landing calendar, not with the data); with none left the run returns
+        without touching the data.
+        """
+        pending = self.pending(source).orderBy(BATCH)
         if max_batches is not None:
-            chosen = [r[BATCH] for r in self.pending(source).orderBy(BATCH).limit(max_batches).collect()]
-            if not chosen:
-                return []
-            todo = source.filter(F.col(BATCH).isin(chosen))
-        else:
-            todo = source.join(broadcast_if_small(self.pending(source)), on=BATCH, how="left_semi")
+            pending = pending.limit(max_batches)
+        labels = sorted(r[BATCH] for r in pending.collect())
+        if not labels:
+            return []
+        chosen = self.spark.createDataFrame([(b,) for b in labels], f"{BATCH} string")
+        todo = source.join(broadcast_if_small(chosen), on=BATCH, how="left_semi")
         result = clean(todo).persist()
+        run = uuid.uuid4().hex
+        clean_dir = posixpath.join(self.clean_path, f"run={run}")
+        quarantine_dir = posixpath.join(self.quarantine_path, f"run={run}")
         try:
-            labels = sorted(r[BATCH] for r in result.assessed.select(BATCH).distinct().collect())
-            if not labels:
-                return []
-            run = uuid.uuid4().hex
-            clean_dir = posixpath.join(self.clean_path, f"run={run}")
-            quarantine_dir = posixpath.join(self.quarantine_path, f"run={run}")
             result.standardized.write.mode("errorifexists").parquet(clean_dir)
             result.invalid.write.mode("errorifexists").parquet(quarantine_dir)
         finally:

@@ -7,6 +7,7 @@ the same code works on local disk, HDFS and object stores.
 from __future__ import annotations
 
 import uuid
+import warnings
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,8 @@ def write_data(df: DataFrame, output_format: str, path: str, partition_by: Optio
     """
     fmt = check_format(output_format)
     writer = df.write.mode("overwrite")
+    if partition_by and fmt == "csv":
+        warnings.warn(f"CSV output is not partitioned; ignoring partition column {partition_by!r}", stacklevel=2)
     if partition_by and fmt != "csv":
         if partition_by not in df.columns:
             raise ValueError(f"partition column {partition_by!r} is not in the data")
