@@ -70,3 +70,21 @@ def test_role_binding_calendar_sources(spark, small_tables):
         ("bank_branch", "opened_date"),
         ("fx_rate", "rate_date"),
     }
+
+
+def test_incremental_load_ignores_an_interrupted_run(spark, small_tables, scratch):
+    source = transactions.transactions(spark, small_tables)
+    loader = incremental.BatchLoader(spark, scratch)
+    first = loader.run(source, max_batches=2)
+    assert len(first) == 2
+    # an interrupted run: rows written to a run folder that was never committed
+    want = transactions.clean_transactions(spark, small_tables)
+    want.limit(50).write.parquet(os.path.join(loader.clean_path, "run=interrupted"))
+    assert loader.run(source, max_batches=1)
+    assert loader.run(source)
+    assert loader.run(source) == []
+    got = loader.clean_table(want.schema)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    invalid = transactions.invalid_rows(spark, small_tables)
+    quarantined = loader.quarantine_table(invalid.schema)
+    assert quarantined.exceptAll(invalid).count() == 0 and invalid.exceptAll(quarantined).count() == 0
