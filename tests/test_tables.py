@@ -88,3 +88,38 @@ def test_incremental_load_ignores_an_interrupted_run(spark, small_tables, scratc
     invalid = transactions.invalid_rows(spark, small_tables)
     quarantined = loader.quarantine_table(invalid.schema)
     assert quarantined.exceptAll(invalid).count() == 0 and invalid.exceptAll(quarantined).count() == 0
+
+
+def test_customer_clusters_match_union_find(spark, mid_tables):
+    import re
+
+    from tidyframe.plans import analytics
+
+    rows = related.customers(spark, mid_tables).select("customer_id", "email", "phone").collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    for r in rows:
+        email = r.email.strip().lower() if r.email is not None else ""
+        phone = re.sub(r"[^0-9]", "", r.phone) if r.phone is not None else ""
+        for token in (("e:" + email) if email else None, ("p:" + phone) if phone else None):
+            if token:
+                union("c:" + r.customer_id, "t:" + token)
+    groups = {}
+    for node in list(parent):
+        if node.startswith("c:"):
+            groups.setdefault(find(node), set()).add(node[2:])
+    want = {c: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for c in g}
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in analytics.customer_duplicate_clusters(spark, mid_tables).collect()}
+    assert got == want
