@@ -123,3 +123,44 @@ def test_customer_clusters_match_union_find(spark, mid_tables):
     want = {c: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for c in g}
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in analytics.customer_duplicate_clusters(spark, mid_tables).collect()}
     assert got == want
+
+
+def test_corrections_match_sequential_replay_on_real_feed(spark, small_tables):
+    latest = {r.txn_id: r.asDict() for r in current.txn_latest_version(spark, small_tables).collect()}
+    feed = spark.read.parquet(os.path.join(small_tables, "txn_correction.parquet")).collect()
+    state = {k: dict(v, last_change_id=None) for k, v in latest.items()}
+    blank = {f: None for f in next(iter(latest.values()))}
+    for r in sorted(feed, key=lambda r: (r.changed_at, r.change_id)):
+        k = r.txn_id
+        if r.op == "U" and k in state:
+            state[k].update({f: r[f] for f in current.UPDATE_COLUMNS}, last_change_id=r.change_id)
+        elif r.op == "D" and k in state:
+            del state[k]
+        elif r.op == "I":
+            if k not in state:
+                state[k] = dict(blank, txn_id=k)
+            state[k].update({f: r[f] for f in current.INSERT_COLUMNS}, last_change_id=r.change_id)
+    got = {r.txn_id: r.asDict() for r in current.apply_corrections_query(spark, small_tables).collect()}
+
+    def key(row):
+        return tuple("NaN" if isinstance(v, float) and v != v else v for _, v in sorted(row.items()))
+
+    assert {k: key(v) for k, v in got.items()} == {k: key(v) for k, v in state.items()}
+
+
+def test_customer_current_takes_latest_and_drops_deleted(spark, small_tables):
+    rows = related.customers(spark, small_tables).collect()
+    latest = {}
+    for r in rows:
+        if r.customer_id not in latest or r.updated_at > latest[r.customer_id]:
+            latest[r.customer_id] = r.updated_at
+    top = {}
+    for r in rows:
+        if r.updated_at == latest[r.customer_id]:
+            top.setdefault(r.customer_id, []).append(r)
+    want = {k for k, v in top.items() if not any(r.is_deleted for r in v)}
+    got = related.customer_current(spark, small_tables).collect()
+    assert {r.customer_id for r in got} == want
+    for r in got:
+        assert r.updated_at == latest[r.customer_id]
+        assert any(r.full_name == t.full_name and r.email == t.email for t in top[r.customer_id])
