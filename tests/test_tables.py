@@ -164,3 +164,16 @@ def test_customer_current_takes_latest_and_drops_deleted(spark, small_tables):
     for r in got:
         assert r.updated_at == latest[r.customer_id]
         assert any(r.full_name == t.full_name and r.email == t.email for t in top[r.customer_id])
+
+
+def test_error_report_file_holds_invalid_rows(spark, mid_tables):
+    from pyspark.sql import functions as F
+
+    def empty_as_null(df):
+        return df.select(
+            [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
+        )
+
+    got = empty_as_null(exports.error_report(spark, mid_tables))
+    want = empty_as_null(transactions.invalid_rows(spark, mid_tables))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -3,8 +3,9 @@
 The whole validation runs as one scan and one shuffle:
 
 1. group by every column and keep each distinct record's copy count;
-2. evaluate the rules as one projection that yields ``validation_errors``;
-3. valid and invalid records are two filters on that string.
+2. evaluate the rules as one projection that yields ``validation_errors``
+   and a validity flag;
+3. valid and invalid records are two filters on that flag.
 
 Because the rules read only grouping columns, Catalyst pushes a rule filter
 below the de-duplicating aggregate, so queries that need only the invalid (or

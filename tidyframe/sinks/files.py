@@ -6,6 +6,8 @@ the same code works on local disk, HDFS and object stores.
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
 import warnings
 from typing import Optional
@@ -174,6 +176,12 @@ class HadoopFiles:
         fs.rename(tmp, tpath)
 
 
+def _header_line(columns) -> str:
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="\n").writerow(list(columns))
+    return buf.getvalue()
+
+
 def write_single_csv(df: DataFrame, path: str, empty_line: str = NO_ERRORS_LINE) -> str:
     """Write ``df`` as one CSV file with a header at ``path``, replacing any earlier file.
 
@@ -190,19 +198,13 @@ def write_single_csv(df: DataFrame, path: str, empty_line: str = NO_ERRORS_LINE)
     try:
         df.write.mode("errorifexists").options(**opts).csv(staging)
         parts = sorted(p for p in files.list(staging) if p.rsplit("/", 1)[-1].startswith("part-"))
-        header_df = spark.createDataFrame([tuple(df.columns)], df.columns)
-        head_dir = staging + "-header"
-        hopts = csv_options()
-        hopts["header"] = "false"
-        header_df.coalesce(1).write.options(**hopts).csv(head_dir)
-        head_parts = [p for p in files.list(head_dir) if p.rsplit("/", 1)[-1].startswith("part-")]
-        sizes = {p: _size(spark, p) for p in parts}
-        data_parts = [p for p in parts if sizes[p] > 0]
+        data_parts = [p for p in parts if _size(spark, p) > 0]
         if not data_parts:
             files.write_text(path, empty_line + "\n")
         else:
-            files.concat_into(path, head_parts + data_parts)
-        files.delete(head_dir)
+            header = f"{staging}/header.csv"
+            files.write_text(header, _header_line(df.columns))
+            files.concat_into(path, [header] + data_parts)
     finally:
         if files.exists(staging):
             files.delete(staging)
