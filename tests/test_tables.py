@@ -166,14 +166,33 @@ def test_customer_current_takes_latest_and_drops_deleted(spark, small_tables):
         assert any(r.full_name == t.full_name and r.email == t.email for t in top[r.customer_id])
 
 
-def test_error_report_file_holds_invalid_rows(spark, mid_tables):
+def _empty_as_null(df):
     from pyspark.sql import functions as F
 
-    def empty_as_null(df):
-        return df.select(
-            [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
-        )
+    return df.select(
+        [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
+    )
+
+
+def test_error_report_file_holds_invalid_rows(spark, mid_tables):
+    got = _empty_as_null(exports.error_report(spark, mid_tables))
+    want = _empty_as_null(transactions.invalid_rows(spark, mid_tables))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
 
-    got = empty_as_null(exports.error_report(spark, mid_tables))
-    want = empty_as_null(transactions.invalid_rows(spark, mid_tables))
+@pytest.mark.parametrize("query,fmt", [("etl_job_csv", "csv"), ("etl_job_avro", "avro"), ("etl_job_partitioned", "parquet")])
+def test_job_exports_hold_clean_rows(spark, small_tables, query, fmt):
+    from tidyframe.sinks.files import read_data
+
+    report = getattr(exports, query)(spark, small_tables).first()
+    want = transactions.clean_transactions(spark, small_tables)
+    got = read_data(spark, fmt, report.output_folder, want.schema).select(*want.columns)
+    if fmt == "csv":
+        # CSV cannot tell an empty string from null
+        want, got = _empty_as_null(want), _empty_as_null(got)
+    assert (report.connection_status, report.valid_records) == ("Success", want.count())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    if query == "etl_job_partitioned":
+        years = {r.Year for r in want.select("Year").distinct().collect()}
+        folders = {p for p in os.listdir(report.output_folder.replace("file:", "")) if p.startswith("Year=")}
+        assert folders == {f"Year={y}" for y in years}
