@@ -196,3 +196,17 @@ def test_job_exports_hold_clean_rows(spark, small_tables, query, fmt):
         years = {r.Year for r in want.select("Year").distinct().collect()}
         folders = {p for p in os.listdir(report.output_folder.replace("file:", "")) if p.startswith("Year=")}
         assert folders == {f"Year={y}" for y in years}
+
+
+def test_multi_table_counts(spark, small_tables):
+    got = {r.table_name: r for r in exports.multi_table_etl(spark, small_tables).collect()}
+    assert set(got) == set(exports.RAW_TABLES)
+    cleaners = {
+        "bank_txn": transactions.clean_transactions,
+        "txn_correction": exports.clean_corrections,
+        "bank_customer": exports.clean_customers,
+        "bank_account": exports.clean_accounts,
+    }
+    for table, r in got.items():
+        assert r.total_records == r.valid_records + r.invalid_records + r.duplicates_removed
+        assert r.valid_records == cleaners[table](spark, small_tables).count()
