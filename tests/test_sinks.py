@@ -75,3 +75,12 @@ def test_job_bad_format_reports_failure(spark, scratch):
 def test_job_missing_table_reports_failure(spark, scratch):
     row = run_job(spark, lambda: spark.read.parquet(os.path.join(scratch, "nope")), "t", "csv", scratch).first()
     assert row.connection_status == "Failed"
+
+
+def test_job_error_report_as_folder(spark, scratch):
+    row = run_job(spark, frame(spark), "t", "parquet", scratch, report_mode="folder").first()
+    assert row.connection_status == "Success"
+    path = JobPaths.under(scratch, "t", "parquet").error_report
+    assert os.path.isdir(path)
+    back = files.read_data(spark, "csv", path, clean(frame(spark)).invalid.schema)
+    assert back.count() == 8
