@@ -29,6 +29,7 @@ def test_declared_read_names_bad_column(spark, small_tables, scratch):
 
 
 def test_dialects_and_defaults():
+    # host, user and password are made up for the test; nothing is contacted
     pg = jdbc.connector_for("postgresql", "db.example", "bank", "etl", "made-up-password")
     assert pg.url == "jdbc:postgresql://db.example:5432/bank" and pg.driver == "org.postgresql.Driver"
     ms = jdbc.connector_for("sqlserver", "db.example", "bank", "etl", "made-up-password")
