@@ -117,40 +117,13 @@ def standardize_frame(
     return converted.select(*_calendar_select(order))
 
 
-def standardize_columns(
-    binding: RoleBinding,
-    fold_case_first: bool = False,
-    keep_numeric: bool = False,
-    steps: tuple = ALL_STEPS,
-) -> List[Column]:
-    """The steps as column expressions for a single ``select`` (calendar parts inline)."""
-    exprs, types, converts = _converted(binding, fold_case_first, keep_numeric, steps)
-    order = [f.name for f in binding.schema.fields]
-    if "calendar" not in steps or binding.calendar_source is None:
-        return [exprs[name].alias(name) for name in order]
-    source = binding.calendar_source
-    d = exprs[source] if "dates" in steps and source in converts else to_calendar_date(exprs[source], types[source])
-    parts = _calendar_parts(d)
-    out: List[Column] = []
-    used = set()
-    for name in order:
-        match = next((k for k in CALENDAR_COLUMNS if k.lower() == name.lower()), None)
-        if match is None:
-            out.append(exprs[name].alias(name))
-        elif match not in used:
-            out.append(parts[match].alias(match))
-            used.add(match)
-    out.extend(parts[k].alias(k) for k in CALENDAR_COLUMNS if k not in used)
-    return out
-
-
 def standardize(
     df: DataFrame,
     overrides: Optional[RoleOverrides] = None,
     fold_case_first: bool = False,
     keep_numeric: bool = False,
 ) -> DataFrame:
-    """Apply all five steps as one projection."""
+    """Apply all five steps (rewrites in one projection, calendar columns in a second)."""
     binding = bind_roles(df.schema, overrides)
     return standardize_frame(df, binding, fold_case_first, keep_numeric)
 
@@ -193,7 +166,6 @@ __all__ = [
     "convert_dates",
     "date_from_text",
     "standardize",
-    "standardize_columns",
     "standardize_frame",
     "standardize_currency",
     "trim_strings",
