@@ -20,7 +20,6 @@ import uuid
 from typing import List, Optional
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidyframe.operators.joins import broadcast_if_small
 from tidyframe.plans.pipeline import clean
