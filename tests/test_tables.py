@@ -210,3 +210,16 @@ def test_multi_table_counts(spark, small_tables):
     for table, r in got.items():
         assert r.total_records == r.valid_records + r.invalid_records + r.duplicates_removed
         assert r.valid_records == cleaners[table](spark, small_tables).count()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_tables):
+    utc = transactions.clean_transactions(spark, small_tables).collect()
+    late_utc = transactions.late_rows_report(spark, small_tables).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = transactions.clean_transactions(spark, small_tables).collect()
+        late_other = transactions.late_rows_report(spark, small_tables).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(tuple, utc), key=repr) == sorted(map(tuple, other), key=repr)
+    assert late_utc == late_other
