@@ -221,5 +221,8 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_tables):
         late_other = transactions.late_rows_report(spark, small_tables).count()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert sorted(map(tuple, utc), key=repr) == sorted(map(tuple, other), key=repr)
+    def rows(result):
+        return sorted((tuple("NaN" if v != v else v for v in r) for r in result), key=repr)
+
+    assert rows(utc) == rows(other)
     assert late_utc == late_other
