@@ -25,6 +25,7 @@ REQUIRED_CORE = ("txn_id", "account_id", "customer_id", "amount", "txn_date")
 
 
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed transaction table, whole, with its stored schema."""
     return read_table(spark, tables_dir, TXN)
 
 
@@ -110,22 +111,27 @@ def stratified_error_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trim_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row with outer spaces removed from its text columns."""
     return std.trim_strings(transactions(spark, tables_dir))
 
 
 def upper_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row with its branch name upper-cased."""
     return std.upper_branch(transactions(spark, tables_dir))
 
 
 def standardize_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row with currency, amount and fee reduced to ``A-Z0-9.-`` text."""
     return std.standardize_currency(transactions(spark, tables_dir))
 
 
 def convert_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row with its booking date text and timestamps as dates."""
     return std.convert_dates(transactions(spark, tables_dir))
 
 
 def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row with Year, Month, Quarter, ISO Week and Day of its booking date."""
     return std.calendar_columns(transactions(spark, tables_dir))
 
 
