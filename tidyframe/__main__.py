@@ -17,6 +17,7 @@ import argparse
 import os
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tidyframe.plans.job import REPORT_SCHEMA, run_job
@@ -40,7 +41,11 @@ def main(argv=None) -> int:
     p.add_argument("--partition-by", default=None)
     args = p.parse_args(argv)
 
-    spark = SparkSession.builder.appName("tidyframe").getOrCreate()
+    # A batch job needs no web UI; spark-submit --conf spark.ui.enabled=true turns it back on.
+    builder = SparkSession.builder.appName("tidyframe")
+    if not SparkConf().contains("spark.ui.enabled"):
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     if args.parquet:
 
         def source():
