@@ -226,3 +226,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_tables):
 
     assert rows(utc) == rows(other)
     assert late_utc == late_other
+
+
+def test_quarantine_release_matches_corrected_and_revalidated(spark, mid_tables):
+    from tidyframe import clean
+
+    released = related.quarantine_release(spark, mid_tables)
+    corrected = current.apply_corrections_query(spark, mid_tables).filter("last_change_id IS NOT NULL")
+    quarantined_ids = transactions.invalid_rows(spark, mid_tables).select("txn_id").distinct()
+    candidates = corrected.join(quarantined_ids, on="txn_id", how="left_semi").drop("last_change_id")
+    want = {r.txn_id for r in clean(candidates).valid.select("txn_id").collect()}
+    got = [r.txn_id for r in released.select("txn_id").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert released.filter("last_change_id IS NULL").count() == 0

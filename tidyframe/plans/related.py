@@ -112,3 +112,27 @@ def orphan_customer_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max("txn_date").alias("last_txn_date"),
         ],
     )
+
+
+def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined transactions that pass the rules once the correction feed is applied.
+
+    The latest landed version of each transaction is corrected by the feed;
+    transactions that had a quarantined record and were touched by a change
+    are validated again, and those now valid are returned standardised (with
+    the change that released them), ready to be loaded.
+    """
+    from tidyframe.plans.pipeline import clean
+    from tidyframe.plans.transactions import invalid_rows, transactions as landed
+
+    latest = history.latest_per_key(landed(spark, tables_dir), ["txn_id"], ["ingested_at", "load_batch"])
+    changes = read_table(spark, tables_dir, "txn_correction")
+    corrected = history.apply_change_feed(
+        latest, changes, "txn_id", "change_id", "changed_at", "op",
+        ("branch_name", "currency", "amount", "txn_date"),
+        ("customer_id", "branch_name", "currency", "amount", "txn_date"),
+    ).filter(F.col("last_change_id").isNotNull())
+    quarantined = invalid_rows(spark, tables_dir).select("txn_id").distinct()
+    candidates = corrected.join(quarantined, on="txn_id", how="left_semi")
+    released = clean(candidates.drop("last_change_id")).standardized
+    return released.join(candidates.select("txn_id", "last_change_id"), on="txn_id", how="left")
