@@ -84,3 +84,25 @@ def test_job_error_report_as_folder(spark, scratch):
     assert os.path.isdir(path)
     back = files.read_data(spark, "csv", path, clean(frame(spark)).invalid.schema)
     assert back.count() == 8
+
+
+def test_report_names_and_text():
+    from tidyframe.plans.job import report_text, safe_name
+
+    assert safe_name("banking.transactions") == "banking_transactions"
+    assert safe_name("__a b__") == "a_b"
+    assert safe_name("***") == "output"
+    row = {
+        "connection_status": "Success",
+        "table_name": "t",
+        "total_records_read": 14,
+        "valid_records": 4,
+        "invalid_records": 8,
+        "duplicates_removed": 2,
+        "output_format": "CSV",
+        "output_folder": "/x/y",
+    }
+    assert report_text(row) == (
+        "Connection Status: Success\nTable: t\nTotal Records Read: 14\nValid Records: 4\n"
+        "Invalid Records: 8\nDuplicates Removed: 2\nOutput Format: CSV\nOutput Folder: /x/y"
+    )
