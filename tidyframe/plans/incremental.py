@@ -100,11 +100,17 @@ class BatchLoader:
 
 
 def incremental_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the transaction table batch by batch (first batch alone, then the rest), read the clean table."""
+    """Load the transaction table batch by batch, then read the clean table.
+
+    The first run takes the first batch alone, the second all the rest, and a
+    third run must find nothing left to do.
+    """
     source = transactions(spark, tables_dir)
     loader = BatchLoader(spark, job_folder(spark, "incremental_batch_load", fresh=True))
     loader.run(source, max_batches=1)
     loader.run(source)
-    loader.run(source)
+    repeated = loader.run(source)
+    if repeated:
+        raise RuntimeError(f"finished batches were processed again: {repeated[:3]}")
     schema = clean(source).standardized.schema
     return loader.clean_table(schema)
