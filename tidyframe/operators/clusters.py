@@ -1,12 +1,10 @@
-"""Connected components of entities linked through shared attribute values.
-
-Entities and attribute tokens form a bipartite graph. Labels start as the
-entity's own id and are propagated as minima: each token takes the smallest
-label of its entities, each entity the smallest label of its tokens. The loop
-ends when no label changes, after as many rounds as the graph's diameter.
-Every round is a pair of joins and aggregates over the edge list, and the
-labels are checkpointed to the session's reliable checkpoint folder so the
-lineage stays short and a lost executor recomputes only one round.
+"""Connected components, by turning every component into a star around its smallest node.
+
+Each round links every node's larger neighbours to its smallest one, then does the same with the
+smaller neighbours. Long chains shrink by a constant factor per round, so the number of rounds grows
+with the logarithm of the longest chain. A round is a few joins and aggregations over the edges; its
+result is checkpointed to the session's shared checkpoint folder, so a lost executor recomputes only
+one round.
 """
 
 from __future__ import annotations
@@ -14,23 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+
+def connected_components(edges: DataFrame, left: str, right: str, label: str = "component") -> DataFrame:
+    """(``left``, label) with the smallest node of its component, for every node that has an edge to another."""
+    links = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a != b").distinct()
+    seen = None
+    while True:
+        both = links.unionByName(links.select(F.col("a").alias("b"), F.col("b").alias("a")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        moved = larger.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = moved.unionByName(lowest.withColumnRenamed("low", "b")).distinct().checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head()
+        if state == seen:
+            return links.select(F.col("a").alias(left), F.col("b").alias(label)).unionByName(
+                links.select(F.col("b").alias(left), F.col("b").alias(label)).distinct()
+            )
+        seen = state
 
 
 def min_label_components(edges: DataFrame, node: str, token: str, label: str = "component") -> DataFrame:
-    """Smallest node id of each node's component, for nodes with at least one token."""
-    edges = edges.select(node, token).distinct()
-    labels = edges.select(node).distinct().withColumn(label, F.col(node))
-    for _ in range(MAX_ROUNDS):
-        token_min = edges.join(labels, on=node).groupBy(token).agg(F.min(label).alias("_t"))
-        updated = edges.join(token_min, on=token).groupBy(node).agg(F.min("_t").alias(label)).checkpoint()
-        changed = (
-            updated.join(labels.withColumnRenamed(label, "_old"), on=node)
-            .filter(F.col(label) != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    """Smallest node id of each node's component, for nodes with at least one token.
+
+    Nodes are linked through shared tokens; each is linked to the smallest node of its tokens, so a
+    token shared by very many nodes gives no more links than it has nodes.
+    """
+    edges = edges.select(node, token).where(F.col(token).isNotNull()).distinct()
+    smallest = edges.groupBy(token).agg(F.min(node).alias("_smallest"))
+    linked = connected_components(edges.join(smallest, token), node, "_smallest", label)
+    nodes = edges.select(node).distinct()
+    return nodes.join(linked, node, "left").withColumn(label, F.coalesce(label, node))
