@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyframe.llm.hashing import word_hashes
-from tidyframe.llm.training import bounded_sample
+from tidyframe.llm.training import labelled_sample
 
 TERMS = 1024
 DIMENSIONS = 48
@@ -84,15 +84,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def learn_quality(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> NeighbourVote:
-    """Learn from rows (doc_id, text, quality), a bounded sample of them; rows without a label are ignored."""
+def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> NeighbourVote:
+    """Learn from texts with a label (doc_id, quality), a bounded sample of them; null labels are ignored."""
 
     @F.pandas_udf("array<double>")
     def counted(texts: pd.Series) -> pd.Series:
         return texts.map(term_counts)
 
-    rows = labelled.where("quality is not null").select("doc_id", "text", "quality")
-    sample = bounded_sample(rows, "quality", documents).orderBy("doc_id")
+    sample = labelled_sample(docs, labels, "quality", documents).orderBy("doc_id")
     found = sample.select(counted(F.coalesce("text", F.lit(""))).alias("counts"), "quality").toPandas()
     counts = np.array(found["counts"].tolist()).reshape(-1, TERMS)
     return NeighbourVote.from_counts(counts, found["quality"].to_numpy(float))

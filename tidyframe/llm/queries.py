@@ -24,10 +24,9 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Texts with their label, without the documents held out for testing."""
-    known = labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", label)
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def _training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels without those of the documents held out for testing."""
+    return read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
-    model = toxicity.learn_toxicity(_training_rows(docs, read_table(spark, tables_dir, "labels"), "toxic"))
+    model = toxicity.learn_toxicity(docs, _training_labels(spark, tables_dir))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -61,7 +60,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, voted by labelled documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
-    model = neighbours.learn_quality(_training_rows(docs, read_table(spark, tables_dir, "labels"), "quality"))
+    model = neighbours.learn_quality(docs, _training_labels(spark, tables_dir))
     scored = neighbours.score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

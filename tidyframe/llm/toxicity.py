@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyframe.llm.training import bounded_sample
+from tidyframe.llm.training import labelled_sample
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -136,8 +136,8 @@ def _logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def learn_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from rows (doc_id, text, toxic); half of a bounded sample counts, half sets the scale.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Learn from texts with a label (doc_id, toxic); half of a bounded sample counts, half sets the scale.
 
     Rows without a label are ignored. With no labelled rows every text scores one half.
     """
@@ -152,13 +152,13 @@ def learn_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
         for toxic, found in enumerate(counts):
             yield pd.DataFrame({"toxic": toxic, "gram": pd.Series(list(found), dtype=object), "count": list(found.values())})
 
-    sample = bounded_sample(labelled.where("toxic is not null").select("doc_id", "text", "toxic"), "toxic", documents)
+    sample = labelled_sample(docs, labels, "toxic", documents)
     counted = F.pmod(F.xxhash64(F.lit("counted"), "doc_id"), F.lit(2)) == 0
     parts = sample.where(counted).select("text", "toxic").mapInPandas(count, "toxic int, gram string, count long")
     grams = parts.groupBy("toxic", "gram").agg(F.sum("count").alias("count")).toPandas()
     by_class = [dict(zip(rows["gram"], rows["count"].tolist(), strict=True)) for rows in (grams[grams["toxic"] == c] for c in (0, 1))]
     model = ToxicityModel.from_counts(*by_class)
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def evidence(texts: pd.Series) -> pd.Series:

@@ -26,3 +26,12 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
             share = F.when(F.col(label).eqNullSafe(F.lit(value)), per_label / count).otherwise(share)
     position = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return rows.where(position < share)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """(doc_id, text, label) of a bounded sample of the labelled rows.
+
+    The rows are chosen among the labels alone; being few, they are broadcast to the texts.
+    """
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
+    return docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, label, per_label)), "doc_id")
