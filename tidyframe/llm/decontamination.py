@@ -93,6 +93,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     repeated rows are all kept, and copies are counted once. Clashing columns are replaced.
     """
     keyed = docs.withColumn("_key", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    keyed = keyed.withColumn("n_words", F.size(words_of(F.col("text"))).cast("long"))
     spans = find_passages(keyed.select("_key", "text"), benchmark, width).groupBy("_key").agg(
         F.collect_set(F.struct("at", "length")).alias("spans"), F.collect_set(F.col("item_id").cast("string")).alias("_items")
     )
@@ -100,7 +101,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     hits = spans.select("_key", F.size(F.array_distinct(covered)).cast("long").alias("_hit"), F.sort_array("_items").alias("_items"))
     return (
         keyed.join(hits, "_key", "left")
-        .withColumn("n_words", F.size(words_of(F.col("text"))).cast("long"))
         .withColumn("n_hit", F.coalesce("_hit", F.lit(0)).cast("long"))
         .withColumn("items", F.coalesce("_items", F.array().cast("array<string>")))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (CONTAMINATED_ONE_IN * F.col("n_hit") >= F.col("n_words")))

@@ -129,7 +129,8 @@ def with_secrets(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = R
     """
     found = scan_new_blobs(docs, ledger, rules).select(F.col("blob_id").alias("_blob"), F.col("spans").alias("_found"))
     return (
-        docs.join(found, _blob_id(docs["text"]) == found["_blob"], "left")
+        docs.withColumn("_blob", _blob_id(F.col("text")))
+        .join(found, "_blob", "left")
         .withColumn(into, F.coalesce("_found", F.array().cast(SPAN)))
         .drop("_blob", "_found")
     )
