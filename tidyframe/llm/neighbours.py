@@ -71,7 +71,7 @@ class NeighbourVote:
         nearest = min(NEIGHBOURS, len(self.labels))
         likeness = _unit(_damped(np.array([term_counts(text) for text in texts])) @ self.projection) @ self.vectors.T
         best = np.argpartition(-likeness, nearest - 1, axis=1)[:, :nearest]
-        votes = np.clip(np.take_along_axis(likeness, best, axis=1), 1e-6, 1) ** 8
+        votes = np.clip(np.take_along_axis(likeness, best, axis=1), 1e-3, 1) ** 8
         return np.clip((votes * self.labels[best]).sum(axis=1) / votes.sum(axis=1), 0, 1)
 
 
