@@ -10,8 +10,8 @@ BASE = 0x9E3779B97F4A7C15
 MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
 
-_is_word = np.ones(256, np.int8)
-_is_word[list(SPACES)] = 0
+_is_word = np.ones(256, bool)
+_is_word[list(SPACES)] = False
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -34,10 +34,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _hash_piece(data: bytes) -> np.ndarray:
     codes = np.frombuffer(data, np.uint8)
-    edges = np.flatnonzero(np.diff(_is_word[codes], prepend=0, append=0))
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = _is_word[codes]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _powers_of(BASE, len(codes)), out=sums[1:])
+    np.multiply(codes, _powers_of(BASE, len(codes)), out=sums[1:])
+    np.cumsum(sums, out=sums)
     inverse = _powers_of(pow(BASE, -1, 1 << 64), len(codes))
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
@@ -67,5 +70,6 @@ def sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:
     runs = len(words) - width + 1
     total = np.full(runs, width, np.uint64)
     for offset in range(width):
-        total = mix(total) + words[offset : offset + runs]
+        total *= MIX_1
+        total += words[offset : offset + runs]
     return mix(total)

@@ -24,6 +24,8 @@ from tidyframe.operators.clusters import connected_components
 WIDTH = 5
 #: Sets are linked if PART * intersection >= WHOLE * union.
 PART, WHOLE = 100, 75
+#: Shingles with a hash from here on, three eighths of all, stand for a class in the first search.
+LISTED_FROM = 1 << 61
 #: A cell is searched in blocks of so many classes.
 BLOCK = 8192
 #: Classes outside all cells are skipped by a bit table of this many places.
@@ -53,11 +55,11 @@ def classify(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", named(F.coalesce("text", F.lit(""))).alias("set")).select("doc_id", "set.*")
 
 
-def half_shingles(docs: DataFrame) -> DataFrame:
-    """For each class, the shingles with a hash of zero or more, and ``room``.
+def listed_shingles(docs: DataFrame) -> DataFrame:
+    """For each class, its shingles from LISTED_FROM on, and ``room``.
 
     A linked class lacks at most a quarter of this one's shingles; ``room`` is one more than that,
-    less the number of shingles listed. If hardly any hash is positive, all shingles are listed.
+    less the number of shingles listed. A class with hardly more than a quarter there lists all.
     """
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,10 +71,10 @@ def half_shingles(docs: DataFrame) -> DataFrame:
                 if name == 0 or name in seen:
                     continue
                 seen.add(name)
-                half = shingles[np.searchsorted(shingles, 0) :]
-                half = half if 3 * len(half) > len(shingles) else shingles
-                held.append((name, len(shingles) * (PART - WHOLE) // PART + 1 - len(half), half))
-                size += len(half)
+                some = shingles[np.searchsorted(shingles, LISTED_FROM) :]
+                some = some if 7 * len(some) > 2 * len(shingles) else shingles
+                held.append((name, len(shingles) * (PART - WHOLE) // PART + 1 - len(some), some))
+                size += len(some)
                 if size >= GROUP_SHINGLES:
                     yield table(held)
                     held, size = [], 0
@@ -96,10 +98,10 @@ def rare_shingles(docs: DataFrame) -> DataFrame:
     tells how typical the class is of those it shares shingles with.
     """
     same = Window.partitionBy("shingle")
-    found = half_shingles(docs).select(
+    found = listed_shingles(docs).select(
         "*", F.count("*").over(same).alias("rows"), F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high")
     )
-    ordered = F.array_sort(F.collect_set(F.struct(F.expr("shingle < 0").alias("late"), "rows", "shingle")))
+    ordered = F.array_sort(F.collect_set(F.struct((F.col("shingle") < LISTED_FROM).alias("late"), "rows", "shingle")))
     shared = found.where("low != high").groupBy("class").agg(F.first("room").alias("room"), ordered.alias("shared"))
     enough = shared.withColumn("take", F.col("room") + F.size("shared")).where("take > 0")
     weight = F.aggregate("shared", F.lit(0).cast("long"), lambda total, one: total + one["rows"])
