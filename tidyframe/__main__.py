@@ -29,7 +29,7 @@ def main(argv=None) -> int:
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--parquet", help="Parquet dataset to clean")
     src.add_argument("--dialect", help="postgresql or sqlserver")
-    p.add_argument("--host")
+    p.add_argument("--host", default="localhost")
     p.add_argument("--port", type=int)
     p.add_argument("--database")
     p.add_argument("--user")
@@ -53,9 +53,9 @@ def main(argv=None) -> int:
 
     else:
         password = os.environ.get(args.password_env, "") if args.password_env else ""
-        conn = jdbc.connector_for(args.dialect, args.host, args.database, args.user, password, args.port)
 
         def source():
+            conn = jdbc.connector_for(args.dialect, args.host, args.database, args.user, password, args.port)
             if args.parallel > 0:
                 return jdbc.read_partitioned(spark, conn, args.table, args.parallel)
             return jdbc.read_table(spark, conn, args.table)

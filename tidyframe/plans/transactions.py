@@ -15,6 +15,7 @@ from tidyframe.functions.columns import exact_amount, trim_spaces
 from tidyframe.functions.roles import RoleOverrides
 from tidyframe.operators import profile, quality
 from tidyframe.operators import standardize as std
+from tidyframe.operators.rules import any_rule, rules_for
 from tidyframe.plans.pipeline import clean
 from tidyframe.sources.files import read_table
 
@@ -84,8 +85,8 @@ def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def any_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether any distinct record fails a rule (false for an empty table)."""
-    invalid = clean(transactions(spark, tables_dir)).invalid
-    return invalid.agg((F.count(F.lit(1)) > 0).alias("has_errors"))
+    rows = transactions(spark, tables_dir)
+    return rows.where(any_rule(rules_for(rows.schema))).limit(1).agg((F.count(F.lit(1)) > 0).alias("has_errors"))
 
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
