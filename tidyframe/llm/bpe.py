@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PRE_TOKENS = 500_000
+CACHED_PRE_TOKENS = 150_000
 LONGEST_CACHED = 64
-GROUP_CHARACTERS = 500_000
+GROUP_CHARACTERS = 250_000
 
 
 def byte_characters() -> list[str]:
