@@ -18,10 +18,10 @@ def test_asof_rates_match_brute_force(spark):
         assert got[i] == (max(eligible)[1] if eligible else None)
 
 
-def test_salted_join_keeps_every_fact_row(spark):
+def test_lookup_keeps_every_fact_row(spark):
     facts = spark.createDataFrame([(i, "HOT" if i % 3 else f"c{i}") for i in range(300)], "id bigint, customer_id string")
     dim = spark.createDataFrame([("HOT", "retail"), ("c3", "private")], "customer_id string, segment string")
-    out = joins.salted_left_join(facts, dim, "customer_id", salts=8, columns=("segment",))
+    out = joins.left_lookup(facts, dim, "customer_id", columns=("segment",))
     assert out.count() == 300
     assert out.filter("customer_id = 'HOT'").filter("segment = 'retail'").count() == 200
 

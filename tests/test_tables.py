@@ -80,8 +80,8 @@ def test_incremental_load_ignores_an_interrupted_run(spark, small_tables, scratc
     # an interrupted run: rows written to a run folder that was never committed
     want = transactions.clean_transactions(spark, small_tables)
     want.limit(50).write.parquet(os.path.join(loader.clean_path, "run=interrupted"))
-    assert loader.run(source, max_batches=1)
-    assert loader.run(source)
+    assert len(loader.run(source)) == 1
+    assert loader.run(source, max_batches=None)
     assert loader.run(source) == []
     got = loader.clean_table(want.schema)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

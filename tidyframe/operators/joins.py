@@ -2,12 +2,11 @@
 
 Join strategy rules used here:
 
-* a side is broadcast only after its row count has been measured against a
-  limit (:func:`broadcast_if_small`); otherwise Spark's shuffle join is used;
+* Spark decides by size in bytes, at run time too, whether a side is broadcast;
 * the larger side is aggregated before a join whenever the result only needs
   per-key totals (orphan reports);
-* enrichment joins against a dimension salt the fact side, so one customer
-  holding a large share of rows is spread over several tasks.
+* one customer may hold a large share of the rows: Spark's adaptive execution
+  splits such a key over several tasks.
 """
 
 from __future__ import annotations
@@ -19,16 +18,6 @@ from pyspark.sql import functions as F
 
 from tidyframe.functions.columns import col
 
-# Row limit under which a measured dimension is broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows (one small count job)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str, aggs: Sequence[Column]) -> DataFrame:
     """Per non-null fact key that the dimension lacks: the given aggregates.
 
@@ -44,24 +33,15 @@ def rows_without_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame
     return rows.join(other.select(col(key)), on=key, how="left_anti")
 
 
-def salted_left_join(
-    facts: DataFrame, dimension: DataFrame, key, salts: int = 16, columns: Sequence[str] = ()
-) -> DataFrame:
-    """Left join ``facts`` to a dimension with one row per key, salting hot keys.
+def left_lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` of a dimension with one row per key to every fact row.
 
-    ``key`` is a column name or a list of names. Each fact row gets a salt
-    from a hash of the row; the dimension is replicated once per salt. A key
-    holding a third of all fact rows is then split over ``salts`` tasks
-    instead of one. Spark's adaptive skew handling still applies on top.
+    It is a plain left join: Spark broadcasts a small dimension and otherwise splits the fact rows
+    of a hot key over several tasks.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    salt = "_salt"
-    picked = dimension.select(*[col(k) for k in keys], *[col(c) for c in columns])
-    fanned = picked.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = facts.withColumn(salt, F.pmod(F.xxhash64(*[col(c) for c in facts.columns]), F.lit(salts)))
-    return salted.join(fanned, on=keys + [salt], how="left").drop(salt).select(
-        *[col(c) for c in facts.columns], *[col(c) for c in columns]
-    )
+    picked = dimension.select(*[col(c) for c in (*keys, *columns)])
+    return facts.join(picked, on=keys, how="left").select(*[col(c) for c in (*facts.columns, *columns)])
 
 
 def asof_rates(
@@ -78,7 +58,7 @@ def asof_rates(
     Rates are turned into a day-by-day table between consecutive rate dates
     (its size depends on the date span and number of keys, not on the fact
     count) plus an open-ended last rate per key. Both are equi-joined on
-    (key, day) and key, and broadcast when measured small.
+    (key, day) and key.
     """
     w = Window.partitionBy(col(key)).orderBy(col(rate_date))
     spans = rates.select(col(key), col(rate_date), col(rate_value)).withColumn(
@@ -92,8 +72,6 @@ def asof_rates(
     tail = spans.filter(F.col("_next").isNull()).select(
         col(key).alias("_tk"), col(rate_date).alias("_from"), col(rate_value).alias("_tail")
     )
-    daily = broadcast_if_small(daily)
-    tail = broadcast_if_small(tail)
     joined = facts.join(daily, (col(key) == F.col("_k")) & (col(fact_date) == F.col("_day")), "left").join(
         tail, col(key) == F.col("_tk"), "left"
     )

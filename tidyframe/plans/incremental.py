@@ -1,15 +1,11 @@
 """Batch-by-batch loading of landed transactions, resumable after a stop.
 
-Landing batches (``load_batch`` values) are processed in ascending text
-order. A run takes the next unfinished batches, de-duplicates, validates and
-standardises them (exact copies always share a batch, so per-batch
-de-duplication equals whole-table de-duplication), and writes valid rows to
-the clean table and invalid rows to the quarantine table, each into a folder
-of its own run. Only after both writes does the run record its batches and
-folders as finished, in one small commit file; readers read committed runs
-only. A stop at any point therefore leaves no partial batch visible (an
-uncommitted folder is never read), a rerun redoes unfinished batches in a
-new folder, and finished batches are skipped - no row is lost or doubled.
+Landing batches (``load_batch`` values) are processed in ascending text order. A run takes the next
+unfinished batch, or several at once, de-duplicates, validates and standardises it (exact copies
+always share a batch, so this equals de-duplicating the whole table), and writes valid rows to the
+clean table and invalid rows to the quarantine table, each into a folder of its own run. Only then
+does one small file record every batch of the run as finished. Readers read recorded folders only,
+so a stop at any point leaves no partial batch visible, and the next run takes the batch again.
 """
 
 from __future__ import annotations
@@ -17,100 +13,84 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from typing import List, Optional
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidyframe.operators.joins import broadcast_if_small
 from tidyframe.plans.pipeline import clean
 from tidyframe.plans.transactions import transactions
 from tidyframe.plans.workspace import job_folder
 from tidyframe.sinks.files import HadoopFiles
 
 BATCH = "load_batch"
+RECORD = "batch string, clean string, quarantine string"
 
 
 class BatchLoader:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
         self.files = HadoopFiles(spark)
         self.clean_path = posixpath.join(root, "clean")
         self.quarantine_path = posixpath.join(root, "quarantine")
-        self.log_path = posixpath.join(root, "_finished")
-
-    def _commits(self) -> List[dict]:
-        out = []
-        for path in sorted(self.files.list(self.log_path)):
-            if path.endswith(".json"):
-                out.append(json.loads(self.files.read_text(path)))
-        return out
-
-    def finished(self) -> List[str]:
-        return sorted({b for c in self._commits() for b in c["batches"]})
-
-    def pending(self, source: DataFrame) -> DataFrame:
-        """Unfinished batch labels of ``source``."""
-        batches = source.select(BATCH).distinct()
-        done = self.finished()
-        if done:
-            finished = self.spark.createDataFrame([(b,) for b in done], f"{BATCH} string")
-            batches = batches.join(broadcast_if_small(finished), on=BATCH, how="left_anti")
-        return batches
-
-    def run(self, source: DataFrame, max_batches: Optional[int] = None) -> List[str]:
-        """Process the next ``max_batches`` unfinished batches (all if None); return them.
-
-        The unfinished labels are read first (their number grows with the
-        landing calendar, not with the data); with none left the run returns
-        without touching the data.
+        self.log_path = posixpath.join(root, "finished")
+
+    def records(self) -> DataFrame:
+        """One row per finished batch, with the folders that hold its rows."""
+        if not self.files.exists(self.log_path):
+            return self.spark.createDataFrame([], RECORD)
+        return self.spark.read.schema(RECORD).json(self.log_path)
+
+    def run(self, source: DataFrame, max_batches: int | None = 1) -> list[str]:
+        """Process the next unfinished batches, all of them if ``max_batches`` is None; return their labels.
+
+        Labels are few: their number grows with the calendar, not with the data. The batches are
+        read by a range of labels, which Parquet statistics can prune.
         """
-        pending = self.pending(source).orderBy(BATCH)
-        if max_batches is not None:
-            pending = pending.limit(max_batches)
-        labels = sorted(r[BATCH] for r in pending.collect())
+        finished = {row.batch for row in self.records().select("batch").collect()}
+        found = {row[0] for row in source.select(BATCH).where(F.col(BATCH).isNotNull()).distinct().collect()}
+        labels = sorted(found - finished)[:max_batches]
         if not labels:
             return []
-        chosen = self.spark.createDataFrame([(b,) for b in labels], f"{BATCH} string")
-        todo = source.join(broadcast_if_small(chosen), on=BATCH, how="left_semi")
-        result = clean(todo).persist()
+        todo = source.where(F.col(BATCH).between(labels[0], labels[-1]))
+        between = sorted(label for label in finished if labels[0] < label < labels[-1])
+        if between:
+            todo = todo.where(~F.col(BATCH).isin(between))
         run = uuid.uuid4().hex
-        clean_dir = posixpath.join(self.clean_path, f"run={run}")
-        quarantine_dir = posixpath.join(self.quarantine_path, f"run={run}")
+        folders = {
+            "clean": posixpath.join(self.clean_path, f"run={run}"),
+            "quarantine": posixpath.join(self.quarantine_path, f"run={run}"),
+        }
+        result = clean(todo).persist()
         try:
-            result.standardized.write.mode("errorifexists").parquet(clean_dir)
-            result.invalid.write.mode("errorifexists").parquet(quarantine_dir)
+            result.standardized.write.parquet(folders["clean"])
+            result.invalid.write.parquet(folders["quarantine"])
         finally:
             result.unpersist()
-        record = {"batches": labels, "clean": clean_dir, "quarantine": quarantine_dir}
-        self.files.write_text(posixpath.join(self.log_path, f"{run}.json"), json.dumps(record))
+        lines = [json.dumps({"batch": label, **folders}) for label in labels]
+        self.files.create_text(posixpath.join(self.log_path, f"{run}.json"), "\n".join(lines))
         return labels
 
-    def _read(self, kind: str, schema) -> DataFrame:
-        folders = [c[kind] for c in self._commits()]
+    def _read(self, kind: str, schema: StructType) -> DataFrame:
+        folders = [row[0] for row in self.records().select(kind).distinct().collect()]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.fieldNames())
 
-    def clean_table(self, schema) -> DataFrame:
+    def clean_table(self, schema: StructType) -> DataFrame:
         return self._read("clean", schema)
 
-    def quarantine_table(self, schema) -> DataFrame:
+    def quarantine_table(self, schema: StructType) -> DataFrame:
         return self._read("quarantine", schema)
 
 
 def incremental_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the transaction table batch by batch, then read the clean table.
 
-    The first run takes the first batch alone, the second all the rest, and a
-    third run must find nothing left to do.
+    The first run takes the first batch alone, the second all the rest in one write.
     """
     source = transactions(spark, tables_dir)
     loader = BatchLoader(spark, job_folder(spark, "incremental_batch_load", fresh=True))
-    loader.run(source, max_batches=1)
     loader.run(source)
-    repeated = loader.run(source)
-    if repeated:
-        raise RuntimeError(f"finished batches were processed again: {repeated[:3]}")
-    schema = clean(source).standardized.schema
-    return loader.clean_table(schema)
+    loader.run(source, max_batches=None)
+    return loader.clean_table(clean(source).standardized.schema)

@@ -49,7 +49,7 @@ def txn_customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean transactions with the current customer's segment and KYC status."""
     rows = clean_transactions(spark, tables_dir)
     current = customer_current(spark, tables_dir)
-    return joins.salted_left_join(rows, current, CUSTOMER_KEY, columns=("segment", "kyc_status"))
+    return joins.left_lookup(rows, current, CUSTOMER_KEY, columns=("segment", "kyc_status"))
 
 
 def orphan_account_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def unknown_branch_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("records")
     )
     branches = read_table(spark, tables_dir, "bank_branch").select(F.upper(col("branch_name")).alias("branch_name"))
-    return per_branch.join(joins.broadcast_if_small(branches), on="branch_name", how="left_anti")
+    return per_branch.join(branches, on="branch_name", how="left_anti")
 
 
 def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +118,12 @@ def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined transactions that pass the rules once the correction feed is applied.
 
     The latest landed version of each transaction is corrected by the feed;
-    transactions that had a quarantined record and were touched by a change
-    are validated again, and those now valid are returned standardised (with
+    transactions whose latest version is in quarantine and was touched by a
+    change are validated again, and those now valid are returned standardised (with
     the change that released them), ready to be loaded.
     """
     from tidyframe.plans.pipeline import clean
-    from tidyframe.plans.transactions import invalid_rows, transactions as landed
+    from tidyframe.plans.transactions import transactions as landed
 
     latest = history.latest_per_key(landed(spark, tables_dir), ["txn_id"], ["ingested_at", "load_batch"])
     changes = read_table(spark, tables_dir, "txn_correction")
@@ -132,7 +132,7 @@ def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("branch_name", "currency", "amount", "txn_date"),
         ("customer_id", "branch_name", "currency", "amount", "txn_date"),
     ).filter(F.col("last_change_id").isNotNull())
-    quarantined = invalid_rows(spark, tables_dir).select("txn_id").distinct()
+    quarantined = clean(latest).invalid.select("txn_id")
     candidates = corrected.join(quarantined, on="txn_id", how="left_semi")
     released = clean(candidates.drop("last_change_id")).standardized
     return released.join(candidates.select("txn_id", "last_change_id"), on="txn_id", how="left")

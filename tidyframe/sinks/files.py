@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import posixpath
 import uuid
 import warnings
 from typing import Optional
@@ -131,19 +132,34 @@ class HadoopFiles:
             return []
         return [s.getPath().toString() for s in self._fs(path).listStatus(self._path(path))]
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small text file atomically: to a sibling temporary name, then rename."""
-        fs = self._fs(path)
-        target = self._path(path)
-        tmp = self._path(f"{path}.tmp-{uuid.uuid4().hex}")
-        stream = fs.create(tmp, True)
+    def _stage(self, path: str, text: str):
+        """Write text under a hidden name beside ``path``, to be renamed."""
+        folder, name = posixpath.split(path)
+        staged = self._path(posixpath.join(folder, f".{name}.{uuid.uuid4().hex}"))
+        stream = self._fs(path).create(staged, True)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
+        return staged
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small text file, replacing any earlier one once the text is complete."""
+        fs, target, staged = self._fs(path), self._path(path), self._stage(path, text)
         if fs.exists(target):
             fs.delete(target, False)
-        fs.rename(tmp, target)
+        if not fs.rename(staged, target):
+            raise OSError(f"cannot write {path}")
+
+    def create_text(self, path: str, text: str) -> None:
+        """Write a small text file that must be new; FileExistsError if another writer came first.
+
+        Where a rename never replaces a file, as on HDFS, exactly one of two writers succeeds.
+        """
+        fs, target, staged = self._fs(path), self._path(path), self._stage(path, text)
+        if fs.exists(target) or not fs.rename(staged, target):
+            fs.delete(staged, False)
+            raise FileExistsError(path)
 
     def read_text(self, path: str) -> str:
         stream = self._fs(path).open(self._path(path))
