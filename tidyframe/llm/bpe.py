@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyframe.llm.batches import bound_batches
+
 #: How the vocabulary's texts are cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PRE_TOKENS = 150_000
@@ -125,6 +127,7 @@ def encode(docs: DataFrame, text: Column, ranks_path: str, into: str = "token_id
     A null text counts as empty and has no ids; a column already named ``into`` is replaced. The
     vocabulary (about a megabyte) is read by the driver and sent to every executor once.
     """
+    bound_batches(docs.sparkSession)
     tokens = tuple(read_ranks(ranks_path))
     shared = docs.sparkSession.sparkContext.broadcast((tokens, sentencepiece_model(list(tokens))))
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyframe.llm.batches import bound_batches
 from tidyframe.llm.hashing import sequence_hashes, word_hashes
 from tidyframe.operators.clusters import connected_components
 
@@ -240,6 +241,7 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     Texts without words are linked with nothing. ``folder`` is a new shared folder for the steps.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     classify(docs).write.parquet(posixpath.join(folder, "classes"))
     rows = spark.read.parquet(posixpath.join(folder, "classes"))
     components = connected_components(class_links(docs, folder), "class", "other")

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyframe.llm.batches import bound_batches
 from tidyframe.llm.training import bounded_sample
 
 PROFILE_SIZE = 400
@@ -116,6 +117,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     Columns already named so are replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     @F.pandas_udf("lang string, score double")
