@@ -82,3 +82,11 @@ def test_missing_jdbc_driver_is_a_clear_error(spark):
     source = jdbc.connector_for("postgresql", "db.example", "bank", "etl", "not-a-real-password")
     with pytest.raises(jdbc.MissingDriver, match="org.postgresql.Driver"):
         jdbc.read_table(spark, source, "banking.transactions")
+
+
+def test_columns_named_like_the_results_are_accepted(spark):
+    from tidyframe.operators import quality
+
+    rows = spark.createDataFrame([(1, 7, "mine", "C1"), (2, 8, "mine", None)], "id int, copies int, validation_errors string, customer_id string")
+    assert [tuple(r) for r in quality.valid_rows(rows).collect()] == [(1, 7, "mine", "C1")]
+    assert [(r.id, r.copies, r.validation_errors) for r in quality.invalid_rows(rows).collect()] == [(2, 8, "Null values; Missing customer id")]

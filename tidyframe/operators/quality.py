@@ -27,7 +27,10 @@ from tidyframe.operators.rules import RULE_KINDS, Rule, any_rule, error_labels,
 
 ERRORS = "validation_errors"
 COPIES = "copies"
-# Internal flag on assessed frames: true when no rule fires.
+# Columns of assessed frames beside the record's own: number of copies, error
+# labels, and a flag that is true when no rule fires.
+COUNT = "__copies"
+LABELS = "__errors"
 VALID_FLAG = "__valid"
 
 
@@ -70,9 +73,9 @@ def assess(
     df: DataFrame,
     rules: Optional[List[Rule]] = None,
     overrides: Optional[RoleOverrides] = None,
-    copies: str = COPIES,
+    copies: str = COUNT,
 ) -> DataFrame:
-    """Distinct records with ``copies``, ``validation_errors`` ("" when valid) and a validity flag.
+    """Distinct records with their number of copies, error labels ("" when valid) and a validity flag.
 
     The flag is a plain boolean (no rule fires), so filters on it short-circuit
     and Catalyst can evaluate them before the shuffle; the label text is only
@@ -83,7 +86,7 @@ def assess(
     return dedupe_with_copies(df, copies).select(
         *[col(c) for c in columns],
         col(copies),
-        error_labels(rules).alias(ERRORS),
+        error_labels(rules).alias(LABELS),
         (~any_rule(rules)).alias(VALID_FLAG),
     )
 
@@ -92,14 +95,14 @@ def is_valid() -> Column:
     return col(VALID_FLAG)
 
 
-def valid_part(assessed: DataFrame, copies: str = COPIES) -> DataFrame:
+def valid_part(assessed: DataFrame, copies: str = COUNT) -> DataFrame:
     """Distinct records breaking no rule, with the input's columns."""
-    return assessed.filter(is_valid()).drop(copies, ERRORS, VALID_FLAG)
+    return assessed.filter(is_valid()).drop(copies, LABELS, VALID_FLAG)
 
 
-def invalid_part(assessed: DataFrame, copies: str = COPIES) -> DataFrame:
-    """Distinct records breaking a rule, with ``validation_errors``."""
-    return assessed.filter(~is_valid()).drop(copies, VALID_FLAG)
+def invalid_part(assessed: DataFrame, copies: str = COUNT) -> DataFrame:
+    """Distinct records breaking a rule, with ``validation_errors``; an input column so named is replaced."""
+    return assessed.filter(~is_valid()).withColumn(ERRORS, col(LABELS)).drop(copies, LABELS, VALID_FLAG)
 
 
 def valid_rows(df: DataFrame, overrides: Optional[RoleOverrides] = None) -> DataFrame:
@@ -123,7 +126,7 @@ def rule_violations(df: DataFrame, kind: str, overrides: Optional[RoleOverrides]
     return distinct_records(df.filter(any_rule(rules, kind)))
 
 
-def summary_columns(copies: str = COPIES) -> List[Column]:
+def summary_columns(copies: str = COUNT) -> List[Column]:
     """Aggregate expressions for the four run counts over an assessed frame."""
     total = F.coalesce(F.sum(col(copies)), F.lit(0)).cast("bigint")
     valid = F.count_if(is_valid()).cast("bigint")
@@ -136,12 +139,12 @@ def summary_columns(copies: str = COPIES) -> List[Column]:
     ]
 
 
-def summarize(assessed: DataFrame, copies: str = COPIES) -> DataFrame:
+def summarize(assessed: DataFrame, copies: str = COUNT) -> DataFrame:
     """One row: total_records, valid_records, invalid_records, duplicates_removed."""
     return assessed.agg(*summary_columns(copies))
 
 
-def summarize_by(assessed: DataFrame, key: Column, key_name: str, copies: str = COPIES) -> DataFrame:
+def summarize_by(assessed: DataFrame, key: Column, key_name: str, copies: str = COUNT) -> DataFrame:
     """The four run counts per value of ``key`` (a function of the record).
 
     The key must be constant across copies of a record, which holds for any
