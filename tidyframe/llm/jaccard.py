@@ -25,8 +25,6 @@ from tidyframe.operators.clusters import connected_components
 WIDTH = 5
 #: Sets are linked if PART * intersection >= WHOLE * union.
 PART, WHOLE = 100, 75
-#: Shingles with a hash from here on, three eighths of all, stand for a class in the first search.
-LISTED_FROM = 1 << 61
 #: A cell is searched in blocks of so many classes.
 BLOCK = 8192
 #: Classes outside all cells are skipped by a bit table of this many places.
@@ -57,10 +55,10 @@ def classify(docs: DataFrame) -> DataFrame:
 
 
 def listed_shingles(docs: DataFrame) -> DataFrame:
-    """For each class, its shingles from LISTED_FROM on, and ``room``.
+    """For each class, all its shingles, and ``room``.
 
     A linked class lacks at most a quarter of this one's shingles; ``room`` is one more than that,
-    less the number of shingles listed. A class with hardly more than a quarter there lists all.
+    less the number of all shingles.
     """
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,10 +70,8 @@ def listed_shingles(docs: DataFrame) -> DataFrame:
                 if name == 0 or name in seen:
                     continue
                 seen.add(name)
-                some = shingles[np.searchsorted(shingles, LISTED_FROM) :]
-                some = some if 7 * len(some) > 2 * len(shingles) else shingles
-                held.append((name, len(shingles) * (PART - WHOLE) // PART + 1 - len(some), some))
-                size += len(some)
+                held.append((name, len(shingles) * (PART - WHOLE) // PART + 1 - len(shingles), shingles))
+                size += len(shingles)
                 if size >= GROUP_SHINGLES:
                     yield table(held)
                     held, size = [], 0
@@ -102,7 +98,7 @@ def rare_shingles(docs: DataFrame) -> DataFrame:
     found = listed_shingles(docs).select(
         "*", F.count("*").over(same).alias("rows"), F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high")
     )
-    ordered = F.array_sort(F.collect_set(F.struct((F.col("shingle") < LISTED_FROM).alias("late"), "rows", "shingle")))
+    ordered = F.array_sort(F.collect_set(F.struct("rows", "shingle")))
     shared = found.where("low != high").groupBy("class").agg(F.first("room").alias("room"), ordered.alias("shared"))
     enough = shared.withColumn("take", F.col("room") + F.size("shared")).where("take > 0")
     weight = F.aggregate("shared", F.lit(0).cast("long"), lambda total, one: total + one["rows"])
@@ -154,7 +150,7 @@ class Lists:
 
 
 def link_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links that join the groups of one block, to each other or to the visiting classes.
+    """Links that join the groups of one block to each other or, if there are any, to the visiting classes.
 
     Typical classes are searched first; once two classes are in one group, they are not compared.
     """
@@ -165,8 +161,8 @@ def link_block(rows: pd.DataFrame) -> pd.DataFrame:
     if not inside:
         return pd.DataFrame({"class": [], "other": []}, dtype="int64")
     lists, links = Lists(sets[:inside], labels[:inside]), []
-    for at, own in enumerate(sets):
-        near = lists.search(own, labels[at])
+    for at in range(inside if inside < len(sets) else 0, len(sets)):
+        near = lists.search(sets[at], labels[at])
         for other in near[np.unique(labels[near], return_index=True)[1]]:
             links.append((names[at], names[other]))
             labels[labels == labels[other]] = labels[at]
@@ -196,11 +192,26 @@ def class_sets(docs: DataFrame, cells: DataFrame) -> DataFrame:
     return texts.mapInPandas(packed, "class long, shingles binary")
 
 
+def visiting_rows(large: DataFrame) -> DataFrame:
+    """The classes of every block, once for each other block of the cell with visitors, and those visitors.
+
+    Classes in the same component as their cell's typical class do not visit. Rows are grouped by
+    ``cell``, ``block`` and ``home``, the block the visitors come from, so a group holds two blocks at most.
+    """
+    centres = large.where("class = typical").select("cell", F.col("component").alias("centre"))
+    apart = large.join(centres, "cell").where("component != centre").drop("centre")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    visitors = apart.withColumn("home", F.col("block")).withColumn("block", F.explode(others)).withColumn("visits", F.lit(True))
+    homes = apart.select("cell", F.col("block").alias("home")).distinct()
+    visited = large.join(homes, "cell").where("block != home").withColumn("visits", F.lit(False))
+    return visited.unionByName(visitors)
+
+
 def class_links(docs: DataFrame, folder: str) -> DataFrame:
     """Links (class, other) that connect every pair of linked classes, directly or through others.
 
     Cells of more than BLOCK classes are searched block by block, each with the cell's most typical
-    class. What that class does not connect then visits every block of its cell.
+    class. What that class does not connect then visits every other block of its cell.
     """
     spark = docs.sparkSession
     rare_shingles(docs).write.parquet(posixpath.join(folder, "rare"))
@@ -216,23 +227,19 @@ def class_links(docs: DataFrame, folder: str) -> DataFrame:
     sets = spark.read.parquet(posixpath.join(folder, "sets"))
 
     def searched(rows: DataFrame) -> DataFrame:
-        columns = rows.select("cell", "block", "class", "weight", "shingles", "component", "visits")
-        return columns.groupBy("cell", "block").applyInPandas(lambda one: link_block(one), "class long, other long")
+        columns = rows.select("cell", "block", "home", "class", "weight", "shingles", "component", "visits")
+        return columns.groupBy("cell", "block", "home").applyInPandas(lambda one: link_block(one), "class long, other long")
 
     every = F.when(F.col("class") == F.col("typical"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     placed = sets.withColumn("block", F.explode(every)).withColumn("component", F.col("class")).withColumn("visits", F.lit(False))
-    searched(placed).write.parquet(posixpath.join(folder, "links"))
+    searched(placed.withColumn("home", F.col("block"))).write.parquet(posixpath.join(folder, "links"))
     links = spark.read.parquet(posixpath.join(folder, "links"))
     large = sets.where("blocks > 1")
     if large.isEmpty():
         return links
     known = connected_components(links, "class", "other")
     large = large.join(known, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    centres = large.where("class = typical").select("cell", F.col("component").alias("centre"))
-    apart = large.join(centres, "cell").where("component != centre").drop("centre")
-    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
-    visitors = apart.withColumn("block", F.explode(others)).withColumn("visits", F.lit(True))
-    return links.unionByName(searched(large.withColumn("visits", F.lit(False)).unionByName(visitors)))
+    return links.unionByName(searched(visiting_rows(large)))
 
 
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
