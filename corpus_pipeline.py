@@ -18,10 +18,10 @@ from tidyframe.sources.files import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without any letter; a missing language is filled in."""
-    found = language.identify_languages(docs, language.learn_profiles(docs))
-    kept = found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return kept.select(docs.columns)
+    """Drop texts without any letter; a missing language is filled in if any document names one."""
+    found = language.identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), language.learn_profiles(docs))
+    known = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
