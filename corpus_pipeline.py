@@ -25,9 +25,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard.near_duplicates(docs, job_folder(spark, "near-duplicates", fresh=True))
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Ids may be missing or repeated, so every row is told apart by a written key of its own.
+    """
+    folder = job_folder(spark, "near-duplicates", fresh=True)
+    docs.withColumn("_key", F.monotonically_increasing_id()).write.parquet(path := posixpath.join(folder, "keyed"))
+    keyed = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    groups = jaccard.near_duplicates(keyed.select(order.alias("doc_id"), "text"), folder)
+    copies = groups.where("doc_id._key != component_id._key").select("doc_id._key")
+    return keyed.join(copies, "_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,3 +9,11 @@ def test_texts_stay_if_no_document_names_a_language(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert sorted((row.doc_id, row.lang) for row in kept) == [(1, None), (2, None)]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    copied, other = prose("copied"), prose("other")
+    rows = [(None, copied), (2, copied), (1, copied), (1, copied), (2, other), (None, prose("third")), (None, prose("third"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((row.doc_id or 0, row.text) for row in kept) == sorted([(1, copied), (2, other), (0, prose("third"))])
