@@ -11,7 +11,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm import backoff, bpe, decontamination, jaccard, language, neighbours, outliers, secrets, toxicity, warc
+from tidyframe.llm import backoff, bpe, decontamination, jaccard, language, middle, neighbours, outliers, secrets, toxicity, warc
 from tidyframe.llm.training import held_out
 from tidyframe.plans.workspace import job_folder
 from tidyframe.sources.files import read_table
@@ -88,3 +88,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify_languages(docs.select("doc_id", "text"), profiles).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
     )
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored from that."""
+    return middle.middle_report(read_table(spark, tables_dir, "documents"))
