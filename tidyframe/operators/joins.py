@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tidyframe.functions.columns import col
 
+DAY_MICROS = 86_400_000_000
+
+
 def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str, aggs: Sequence[Column]) -> DataFrame:
     """Per non-null fact key that the dimension lacks: the given aggregates.
 
@@ -77,3 +80,37 @@ def asof_rates(
     )
     value = F.coalesce(F.col("_daily"), F.when(col(fact_date) >= F.col("_from"), F.col("_tail")))
     return joined.select(*[col(c) for c in facts.columns], value.alias(out))
+
+
+def _day(time: Column) -> Column:
+    """Midnight UTC before a timestamp, in microseconds."""
+    micros = F.unix_micros(time)
+    return micros - F.pmod(micros, F.lit(DAY_MICROS))
+
+
+def versions_in_force(facts: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    """Facts with the columns of the version in force: the last one of their key that began, ``since``, not after ``at``.
+
+    ``versions`` holds one row per key and ``since``, and no other column that facts have. Facts
+    whose key has no version by then, or with a null key or time, are left out.
+
+    Facts and versions meet by key and day, so the facts of a hot key are spread over its days. The
+    version that a day begins with is carried into it. That takes one row per key and day, however
+    many facts and versions there are.
+    """
+    names = [c for c in versions.columns if c != key]
+    version = F.struct(*[col(c) for c in (since, *[c for c in names if c != since])])
+    started = versions.where(col(key).isNotNull() & col(since).isNotNull()).select(
+        col(key).alias("key"), _day(col(since)).alias("day"), F.unix_micros(col(since)).alias("time"), version.alias("version")
+    )
+    placed = facts.where(col(key).isNotNull() & col(at).isNotNull()).select(
+        col(key).alias("key"), _day(col(at)).alias("day"), F.unix_micros(col(at)).alias("time"), F.struct(*[col(c) for c in facts.columns]).alias("fact")
+    )
+    days = placed.select("key", "day").unionByName(started.select("key", "day", "version"), allowMissingColumns=True)
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.groupBy("key", "day").agg(F.max("version").alias("version")).select("key", "day", F.last("version", True).over(earlier).alias("version"))
+    begun = carried.where("version is not null").withColumn("time", F.col("day") - 1)
+    events = placed.unionByName(started, True).unionByName(begun, True)
+    so_far = Window.partitionBy("key", "day").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = events.withColumn("version", F.max("version").over(so_far)).where("fact is not null and version is not null")
+    return found.select("fact.*", *[F.col("version")[c].alias(c) for c in names])
