@@ -121,6 +121,10 @@ class HadoopFiles:
     def exists(self, path: str) -> bool:
         return self._fs(path).exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """Bytes of a file, or of all files in a folder."""
+        return self._fs(path).getContentSummary(self._path(path)).getLength()
+
     def delete(self, path: str) -> None:
         self._fs(path).delete(self._path(path), True)
 
