@@ -1,8 +1,12 @@
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import ROWS, frame
 from tidyframe import RoleOverrides, clean
 from tidyframe.operators import quality
+from tidyframe.plans import transactions
 
 
 def test_labels_match_golden_rows(spark):
@@ -71,3 +75,48 @@ def test_sample_per_group_bounds(spark):
     sizes = {r.g: r["count"] for r in out.groupBy("g").count().collect()}
     assert sizes == {0: 4, 1: 4, 2: 4}
     assert out.distinct().count() == 12
+
+
+def test_counts_by_digest_tell_records_apart(spark):
+    nan = float("nan")
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("a", None, 1.0), ("a", None, nan), ("a", None, nan), ("a", "", 0.0), ("a", "", -0.0), ("", "a", 0.0), ("a", None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double").withColumn("m", F.create_map(F.lit("k"), "x"))
+    exact = quality.dedupe_with_copies(df).groupBy("x", "copies").count()
+    digests = quality.count_distinct_records(df, [F.col("x")]).withColumnRenamed(quality.COUNT, "copies").groupBy("x", "copies").count()
+    assert exact.count() == 3 and exact.exceptAll(digests).isEmpty() and digests.exceptAll(exact).isEmpty()
+
+
+@pytest.mark.parametrize("query", ["validation_summary", "quality_by_batch", "quality_by_branch", "rule_hit_counts"])
+def test_counting_shuffles_no_texts(spark, small_tables, query):
+    plan = getattr(transactions, query)(spark, small_tables)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any("description" in columns for columns in shuffled)
+
+
+def _written(rows, folder):
+    rows.write.parquet(f"{folder}/bank_txn.parquet")
+    return folder
+
+
+def test_any_errors_of_valid_and_of_no_rows(spark, small_tables, scratch):
+    valid = transactions.valid_rows(spark, small_tables)
+    assert transactions.any_errors(spark, small_tables).head().has_errors is True
+    assert transactions.any_errors(spark, _written(valid, scratch + "/valid")).head().has_errors is False
+    assert transactions.any_errors(spark, _written(valid.limit(0), scratch + "/none")).head().has_errors is False
+
+
+def test_preview_holds_different_quarantined_records(spark, small_tables, scratch):
+    invalid = transactions.invalid_rows(spark, small_tables)
+    shown = transactions.preview_invalid(spark, small_tables)
+    assert shown.count() == shown.distinct().count() == 5
+    assert shown.exceptAll(invalid).isEmpty()
+    few = _written(invalid.drop("validation_errors").limit(3), scratch + "/few")
+    assert transactions.preview_invalid(spark, few).count() == 3
+
+
+def test_error_sample_holds_every_combination(spark, small_tables):
+    invalid = transactions.invalid_rows(spark, small_tables)
+    sample = transactions.stratified_error_sample(spark, small_tables)
+    counts = {row.validation_errors: row["count"] for row in invalid.groupBy("validation_errors").count().collect()}
+    assert {row.validation_errors: row["count"] for row in sample.groupBy("validation_errors").count().collect()} == {e: min(3, n) for e, n in counts.items()}
+    assert sample.exceptAll(invalid).isEmpty()

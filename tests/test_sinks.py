@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fixtures import frame
 from tidyframe import clean
 from tidyframe.plans.job import JobPaths, run_job
+from tidyframe.plans.requests import JobRequest, run_requests
 from tidyframe.sinks import files
 
 
@@ -106,3 +107,31 @@ def test_report_names_and_text():
         "Connection Status: Success\nTable: t\nTotal Records Read: 14\nValid Records: 4\n"
         "Invalid Records: 8\nDuplicates Removed: 2\nOutput Format: CSV\nOutput Folder: /x/y"
     )
+
+
+def test_wrong_partition_column_fails_before_any_row_is_read(spark, scratch):
+    unreadable = frame(spark).withColumn("branch_name", F.raise_error(F.lit("a row was read")).cast("string"))
+    row = run_job(spark, unreadable, "t", "parquet", scratch, partition_by="Yaer").first()
+    assert row.job_status == "Failed: partition column 'Yaer' is not in the data"
+    assert "a row was read" in run_job(spark, unreadable, "t", "parquet", scratch, partition_by="Year").first().job_status
+
+
+def test_job_options_reach_the_export(spark, scratch):
+    run_job(spark, frame(spark), "t", "parquet", scratch, fold_case_first=True, keep_numeric=True).first()
+    rows = spark.read.parquet(JobPaths.under(scratch, "t", "parquet").data_folder)
+    assert {row.currency for row in rows.collect()} == {"USD", "EUR"}
+
+
+def test_requests_run_in_order_and_fail_alone(spark, scratch):
+    asked = [
+        JobRequest("first", "csv", frame(spark)),
+        JobRequest("second", "csv", database={"dialect": "postgresql", "database": "none"}),
+        JobRequest("third", "xlsx", frame(spark)),
+        JobRequest("first", "parquet", frame(spark), options={"partition_by": "Year"}),
+    ]
+    rows = run_requests(spark, asked, scratch).collect()
+    assert [(row.request_no, row.connection_status, row.total_records_read) for row in rows] == [(1, "Success", 14), (2, "Failed", 0), (3, "Failed", 0), (4, "Success", 14)]
+    assert [row.job_status.split(":")[0] for row in rows] == ["Completed", "Failed", "Failed", "Completed"]
+    assert [row.connection_url for row in rows] == ["", "jdbc:postgresql://localhost:5432/none", "", ""]
+    written = {name: os.path.exists(os.path.join(scratch, name, "output")) for name in ("1_first", "2_second", "3_third", "4_first")}
+    assert written == {"1_first": True, "2_second": False, "3_third": False, "4_first": True}

@@ -157,13 +157,43 @@ def summarize_by(assessed: DataFrame, key: Column, key_name: str, copies: str =
     )
 
 
+def record_digest(df: DataFrame) -> List[Column]:
+    """Two 64-bit hashes of the whole record, equal for equal records only, but for a chance of 2**-128.
+
+    Hashing skips nulls, so a text that marks the null columns is hashed too.
+    """
+
+    def hashable(name: str) -> Column:
+        return F.array_sort(F.map_entries(col(name))) if isinstance(df.schema[name].dataType, T.MapType) else col(name)
+
+    nulls = F.concat(*[F.when(col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    values = [nulls, *[hashable(c) for c in df.columns]]
+    return [F.xxhash64(*values).alias("__digest"), F.xxhash64(F.lit(1), *values).alias("__digest2")]
+
+
+def count_distinct_records(df: DataFrame, facts: List[Column]) -> DataFrame:
+    """One row per distinct record with its number of copies and ``facts``, expressions over the record.
+
+    Only digests and facts are shuffled, not the record, so this is the way to count records.
+    """
+    check_comparable(df)
+    facted = df.select(*record_digest(df), *facts)
+    return facted.groupBy(*[col(c) for c in facted.columns]).agg(F.count(F.lit(1)).alias(COUNT)).drop("__digest", "__digest2")
+
+
+def validity_counts(df: DataFrame, key: Optional[Column] = None, key_name: str = "", overrides: Optional[RoleOverrides] = None) -> DataFrame:
+    """The four run counts of ``df``, or of each value of ``key``, an expression over the record."""
+    valid = (~any_rule(rules_for(df.schema, overrides))).alias(VALID_FLAG)
+    if key is None:
+        return summarize(count_distinct_records(df, [valid]))
+    return summarize_by(count_distinct_records(df, [valid, key.alias(key_name)]), col(key_name), key_name)
+
+
 def rule_hit_counts(df: DataFrame, overrides: Optional[RoleOverrides] = None) -> DataFrame:
     """Distinct records breaking each rule kind; six rows, zeros included."""
     rules = rules_for(df.schema, overrides)
-    distinct = distinct_records(df)
-    counts = distinct.agg(
-        *[F.count_if(any_rule(rules, kind)).cast("bigint").alias(kind) for kind in RULE_KINDS]
-    )
+    distinct = count_distinct_records(df, [any_rule(rules, kind).alias(kind) for kind in RULE_KINDS])
+    counts = distinct.agg(*[F.count_if(col(kind)).cast("bigint").alias(kind) for kind in RULE_KINDS])
     stack = ", ".join(f"'{k}', `{k}`" for k in RULE_KINDS)
     return counts.selectExpr(f"stack({len(RULE_KINDS)}, {stack}) AS (rule, records)")
 

@@ -80,7 +80,7 @@ def valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records read, valid, invalid and removed as duplicates."""
-    return clean(transactions(spark, tables_dir)).summary
+    return quality.validity_counts(transactions(spark, tables_dir))
 
 
 def any_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,14 +138,12 @@ def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run counts per landing batch (exact copies always share a batch)."""
-    assessed = clean(transactions(spark, tables_dir)).assessed
-    return quality.summarize_by(assessed, F.col("load_batch"), "load_batch")
+    return quality.validity_counts(transactions(spark, tables_dir), F.col("load_batch"), "load_batch")
 
 
 def quality_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run counts per branch, spellings unified by trimming spaces and upper-casing."""
-    assessed = clean(transactions(spark, tables_dir)).assessed
-    return quality.summarize_by(assessed, F.upper(trim_spaces(F.col("branch_name"))), "branch")
+    return quality.validity_counts(transactions(spark, tables_dir), F.upper(trim_spaces(F.col("branch_name"))), "branch")
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

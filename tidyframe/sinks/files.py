@@ -6,8 +6,6 @@ the same code works on local disk, HDFS and object stores.
 
 from __future__ import annotations
 
-import csv
-import io
 import posixpath
 import uuid
 import warnings
@@ -172,66 +170,33 @@ class HadoopFiles:
         finally:
             stream.close()
 
-    def concat_into(self, target: str, parts: list) -> None:
-        """Byte-concatenate ``parts`` in order into ``target``, replacing it.
-
-        The copy streams between file systems in the Spark driver JVM; file
-        contents never enter Python.
-        """
-        fs = self._fs(target)
-        tpath = self._path(target)
-        tmp = self._path(f"{target}.tmp-{uuid.uuid4().hex}")
-        out = fs.create(tmp, True)
-        try:
-            for part in parts:
-                src = self._fs(part).open(self._path(part))
-                try:
-                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(src, out, 1 << 20, False)
-                finally:
-                    src.close()
-        finally:
-            out.close()
-        if fs.exists(tpath):
-            fs.delete(tpath, False)
-        fs.rename(tmp, tpath)
-
-
-def _header_line(columns) -> str:
-    buf = io.StringIO()
-    csv.writer(buf, lineterminator="\n").writerow(list(columns))
-    return buf.getvalue()
+    def move(self, source: str, target: str) -> None:
+        """Rename a file within its file system, replacing any earlier one."""
+        fs, path = self._fs(target), self._path(target)
+        fs.mkdirs(path.getParent())
+        if fs.exists(path):
+            fs.delete(path, False)
+        if not fs.rename(self._path(source), path):
+            raise OSError(f"cannot write {target}")
 
 
 def write_single_csv(df: DataFrame, path: str, empty_line: str = NO_ERRORS_LINE) -> str:
     """Write ``df`` as one CSV file with a header at ``path``, replacing any earlier file.
 
-    Rows are written in parallel as header-less part files in a staging
-    folder made for this call, then joined behind one header line into the
-    single file. With no rows the file holds only ``empty_line``.
+    One file has one writer: a single task receives the rows as they come and streams them into a
+    staging folder made for this call; the file is then renamed. The Spark driver handles no rows. With
+    no rows the file holds only ``empty_line``.
     """
-    spark = df.sparkSession
-    df = csv_ready(df)
-    files = HadoopFiles(spark)
+    files = HadoopFiles(df.sparkSession)
     staging = f"{path}.parts-{uuid.uuid4().hex}"
-    opts = csv_options()
-    opts["header"] = "false"
+    rows = csv_ready(df)
     try:
-        df.write.mode("errorifexists").options(**opts).csv(staging)
-        parts = sorted(p for p in files.list(staging) if p.rsplit("/", 1)[-1].startswith("part-"))
-        data_parts = [p for p in parts if _size(spark, p) > 0]
-        if not data_parts:
+        rows.repartition(1).write.options(**csv_options()).csv(staging)
+        if df.sparkSession.read.schema(rows.schema).options(**csv_read_options()).csv(staging).isEmpty():
             files.write_text(path, empty_line + "\n")
         else:
-            header = f"{staging}/header.csv"
-            files.write_text(header, _header_line(df.columns))
-            files.concat_into(path, [header] + data_parts)
+            files.move(next(part for part in files.list(staging) if posixpath.basename(part).startswith("part-")), path)
     finally:
         if files.exists(staging):
             files.delete(staging)
     return path
-
-
-def _size(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getLen()
