@@ -30,6 +30,11 @@ BLOCK = 8192
 #: Classes outside all cells are skipped by a bit table of this many places.
 PLACES = 1 << 22
 GROUP_SHINGLES = 1 << 18
+#: Shingles are listed by so many bits of their hashes, which shortens what is shuffled. Two that then
+#: look alike may make a candidate more, never one less.
+LISTED_BITS = 48
+#: Shingles in more rows than this count as equally common.
+MOST_ROWS = (1 << 14) - 1
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -70,8 +75,9 @@ def listed_shingles(docs: DataFrame) -> DataFrame:
                 if name == 0 or name in seen:
                     continue
                 seen.add(name)
-                held.append((name, len(shingles) * (PART - WHOLE) // PART + 1 - len(shingles), shingles))
-                size += len(shingles)
+                short = np.unique(shingles & ((1 << LISTED_BITS) - 1))
+                held.append((name, len(shingles) * (PART - WHOLE) // PART + 1 - len(short), short))
+                size += len(short)
                 if size >= GROUP_SHINGLES:
                     yield table(held)
                     held, size = [], 0
@@ -98,13 +104,13 @@ def rare_shingles(docs: DataFrame) -> DataFrame:
     found = listed_shingles(docs).select(
         "*", F.count("*").over(same).alias("rows"), F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high")
     )
-    ordered = F.array_sort(F.collect_set(F.struct("rows", "shingle")))
-    shared = found.where("low != high").groupBy("class").agg(F.first("room").alias("room"), ordered.alias("shared"))
-    enough = shared.withColumn("take", F.col("room") + F.size("shared")).where("take > 0")
-    weight = F.aggregate("shared", F.lit(0).cast("long"), lambda total, one: total + one["rows"])
-    return enough.select("class", weight.alias("weight"), F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("one")).select(
-        "class", "weight", "one.shingle"
+    rarity = F.shiftleft(F.least("rows", F.lit(MOST_ROWS)), LISTED_BITS) + F.col("shingle")
+    shared = found.where("low != high").groupBy("class").agg(
+        F.first("room").alias("room"), F.sum("rows").alias("weight"), F.array_distinct(F.sort_array(F.collect_list(rarity))).alias("shared")
     )
+    enough = shared.withColumn("take", F.col("room") + F.size("shared")).where("take > 0")
+    taken = enough.select("class", "weight", F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("one"))
+    return taken.select("class", "weight", F.col("one").bitwiseAND((1 << LISTED_BITS) - 1).alias("shingle"))
 
 
 def _required(size: int, other: np.ndarray) -> np.ndarray:
