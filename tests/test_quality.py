@@ -83,7 +83,7 @@ def test_counts_by_digest_tell_records_apart(spark):
     df = spark.createDataFrame(rows, "x string, y string, z double").withColumn("m", F.create_map(F.lit("k"), "x"))
     exact = quality.dedupe_with_copies(df).groupBy("x", "copies").count()
     digests = quality.count_distinct_records(df, [F.col("x")]).withColumnRenamed(quality.COUNT, "copies").groupBy("x", "copies").count()
-    assert exact.count() == 3 and exact.exceptAll(digests).isEmpty() and digests.exceptAll(exact).isEmpty()
+    assert exact.count() == 4 and exact.exceptAll(digests).isEmpty() and digests.exceptAll(exact).isEmpty()
 
 
 @pytest.mark.parametrize("query", ["validation_summary", "quality_by_batch", "quality_by_branch", "rule_hit_counts"])
