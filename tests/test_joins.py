@@ -1,6 +1,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tidyframe.operators import joins
 from tidyframe.operators.clusters import min_label_components
 
@@ -48,3 +50,25 @@ def test_components_match_union_find(spark):
         groups.setdefault(find(n), set()).add(n)
     want = {n: min(g) for g in groups.values() for n in g}
     assert got == want
+
+
+def test_rows_of_a_hot_key_are_split_over_tasks(spark):
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
+    }
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        facts = spark.range(40_000, numPartitions=8).select("id", F.when(F.col("id") % 3 > 0, F.lit(-1)).otherwise(F.col("id")).alias("customer"))
+        segments = facts.groupBy("customer").agg(F.max("id").alias("latest"))
+        found = joins.left_lookup(facts, joins.settled(segments), "customer", ("latest",))
+        assert found.where("latest >= id").count() == 40_000
+        found.write.format("noop").mode("overwrite").save()
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in conf:
+            spark.conf.unset(key)

@@ -6,7 +6,8 @@ Join strategy rules used here:
 * the larger side is aggregated before a join whenever the result only needs
   per-key totals (orphan reports);
 * one customer may hold a large share of the rows: Spark's adaptive execution
-  splits such a key over several tasks.
+  splits such a key over several tasks, if both sides come straight from a
+  shuffle; a side that is aggregated on the key is therefore :func:`settled`.
 """
 
 from __future__ import annotations
@@ -36,6 +37,15 @@ def rows_without_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame
     return rows.join(other.select(col(key)), on=key, how="left_anti")
 
 
+def settled(side: DataFrame) -> DataFrame:
+    """The same rows, computed now and kept in the shared checkpoint folder.
+
+    An aggregated side is already dealt out by its key, so a join would reuse that and leave all
+    facts of a hot key to one task. A settled side is shuffled again, and then Spark can split them.
+    """
+    return side.checkpoint()
+
+
 def left_lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``columns`` of a dimension with one row per key to every fact row.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidyframe.functions.columns import col
 from tidyframe.operators import history, joins
 from tidyframe.plans.transactions import clean_transactions, transactions
+from tidyframe.plans.workspace import checkpoint_root
 from tidyframe.sources.files import read_table
 
 CUSTOMER_KEY = "customer_id"
@@ -39,16 +40,20 @@ def fx_rate_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amounts_in_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean transactions with the latest rate on or before the booking date, and the USD amount."""
-    rows = clean_transactions(spark, tables_dir)
-    rates = fx_rate_latest(spark, tables_dir)
+    return in_usd(clean_transactions(spark, tables_dir), fx_rate_latest(spark, tables_dir))
+
+
+def in_usd(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Standardised transactions with ``usd_per_unit`` and ``amount_usd``; both null without a rate by then."""
     out = joins.asof_rates(rows, rates, "currency", "txn_date", "rate_date", "usd_per_unit", "usd_per_unit")
     return out.withColumn("amount_usd", F.col("amount").try_cast("double") * F.col("usd_per_unit"))
 
 
 def txn_customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean transactions with the current customer's segment and KYC status."""
+    checkpoint_root(spark)
     rows = clean_transactions(spark, tables_dir)
-    current = customer_current(spark, tables_dir)
+    current = joins.settled(customer_current(spark, tables_dir).select(CUSTOMER_KEY, "segment", "kyc_status"))
     return joins.left_lookup(rows, current, CUSTOMER_KEY, columns=("segment", "kyc_status"))
 
 

@@ -2,7 +2,8 @@
 -- A transaction's columns before and after are compared as text; changes fold into the last delete
 -- or insert, the last insert and the last update or insert.
 WITH before AS (
-  SELECT * FROM bank_txn QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC, load_batch DESC, account_id DESC NULLS LAST) = 1
+  SELECT * FROM bank_txn QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC, load_batch DESC,
+    account_id DESC NULLS LAST, customer_id DESC NULLS LAST, branch_name DESC NULLS LAST, currency DESC NULLS LAST, amount DESC NULLS LAST, unit_price DESC NULLS LAST, fee_amount DESC NULLS LAST, txn_date DESC NULLS LAST, posted_at DESC NULLS LAST, channel DESC NULLS LAST, description DESC NULLS LAST) = 1
 ), feed AS (
   SELECT txn_id,
     arg_max(op, (changed_at, change_id)) FILTER (op IN ('D', 'I')) AS last_presence,
