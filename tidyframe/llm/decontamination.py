@@ -8,11 +8,14 @@ themselves agree.
 from __future__ import annotations
 
 import string
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyframe.llm.names import unused_names
+from tidyframe.operators.joins import settled
+
 WINDOW = 13
 #: A text is contaminated when benchmark passages cover at least one in this many of its words.
 CONTAMINATED_ONE_IN = 20
@@ -46,65 +49,74 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
     )
 
 
-def _scan(docs: DataFrame, windows: DataFrame, length: int, small: bool) -> DataFrame:
-    """Occurrences of windows of one length.
+def _runs(words: Column, width: Column, starts: Column, found: Callable[[Column, Column], Column]) -> Column:
+    """``found(start, hash)`` for the run of ``width`` words at each start, hashed in upper case."""
+    return F.transform(starts, lambda start: found(start, F.xxhash64(F.upper(F.array_join(F.slice(words, start, width), " ")))))
 
-    Any such window in a text holds a whole block of the text's words, if blocks have half its
-    length. So only blocks are looked up in the hash set of all word runs of that length in the
-    windows; around each block found, the windows themselves are compared. Blocks are hashed in
-    upper case, which never separates words that are equal in lower case.
-    """
+
+def _blocks(words: Column, length: int) -> Column:
+    """Consecutive blocks of half the window's length, each with the words that windows around it can hold."""
     block = (length + 1) // 2
 
-    def runs(words: Column, step: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - block + 1, F.lit(1)), F.lit(step))
-        return F.transform(starts, lambda start: F.xxhash64(F.upper(F.array_join(F.slice(words, start, block), " "))))
-
-    known = windows.select(F.explode(runs(F.col("window"), 1)).alias("run")).distinct()
-    texts = docs.select("_key", words_of(F.col("text")).alias("words"))
-    blocks = texts.select("_key", "words", F.posexplode(runs(F.col("words"), block)).alias("number", "run"))
-    near = blocks.join(F.broadcast(known) if small else known, "run", "left_semi")
-    first, last = F.col("number") * block - (length - block), F.col("number") * block
-    starts = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.size("words") - length))
-    at = near.select("_key", "words", F.explode(F.when(F.size("words") >= length, starts)).alias("at"))
-    found = at.select("_key", "at", lowered(F.slice("words", F.col("at") + 1, length)).alias("here"))
-    found = found.withColumn("hash", F.xxhash64("here"))
-    hits = found.join(F.broadcast(windows) if small else windows, "hash").where(F.col("here") == F.col("window"))
-    return hits.select("_key", "at", "length", "item_id")
+    def around(start: Column, run: Column) -> Column:
+        first = F.greatest(start - (length - block), F.lit(1))
+        return F.struct(run.alias("run"), F.lit(length).alias("length"), first.alias("first"), F.slice(words, first, start - first + length).alias("near"))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - block + 1, F.lit(1)), F.lit(block))
+    return _runs(words, F.lit(block), starts, around)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """Occurrences of benchmark windows: the row's ``_key``, first word from 0, length and item.
+    """Occurrences of benchmark windows: the row's ``key``, first word from 0, length and item.
+
+    Any window in a text holds a whole block of the text's words, if blocks have half its length. So
+    only blocks are looked up in the hash set of all word runs of that length in the windows; around
+    each block found, the windows themselves are compared. Upper case never separates words that are
+    equal in lower case. Every block carries only the words around it, so time grows with a text's
+    length alone.
 
     An occurrence may be listed twice. Windows are broadcast if their words are few enough.
     """
     windows = benchmark_windows(benchmark, width)
     size = windows.agg(F.sum(F.octet_length(F.array_join("window", " "))), F.collect_set("length")).head()
     small = (size[0] or 0) <= BROADCAST_BYTES
-    parts = [_scan(docs, windows.where(F.col("length") == n), n, small) for n in sorted(size[1]) or [width]]
-    return reduce(DataFrame.unionAll, parts)
+    half = F.floor((F.col("length") + 1) / 2).cast("int")
+    every_start = F.sequence(F.lit(1), F.col("length") - half + 1)
+    known = windows.select(F.explode(_runs(F.col("window"), half, every_start, lambda _, run: run)).alias("run")).distinct()
+
+    texts = docs.select("key", words_of(F.col("text")).alias("words"))
+    blocks = texts.select("key", F.explode(F.concat(*[_blocks(F.col("words"), n) for n in sorted(size[1]) or [width]])).alias("block"))
+    near = blocks.select("key", "block.*").join(F.broadcast(known) if small else known, "run", "left_semi")
+    starts = F.when(F.size("near") >= F.col("length"), F.sequence(F.lit(0), F.size("near") - F.col("length")))
+    at = near.select("key", "near", "length", "first", F.explode(starts).alias("start"))
+    found = at.select("key", (F.col("first") + F.col("start") - 1).alias("at"), lowered(F.slice("near", F.col("start") + 1, F.col("length"))).alias("here"))
+    found = found.withColumn("hash", F.xxhash64("here"))
+    sought = windows.select("hash", "window", "item_id")
+    hits = found.join(F.broadcast(sought) if small else sought, "hash").where(F.col("here") == F.col("window"))
+    return hits.select("key", "at", F.size("here").alias("length"), "item_id")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """Every row with ``n_words``, ``n_hit``, ``items`` and ``contaminated``.
+    """Every row with ``n_words``, ``n_hit``, ``items`` and ``contaminated``, which replace columns of these names.
 
     A word is hit if any occurrence of a benchmark window covers it. Null and empty texts have no
     words and are clean. Rows are matched by the hash of their text, so null or repeated ids and
-    repeated rows are all kept, and copies are counted once. Clashing columns are replaced.
+    repeated rows are all kept, and copies are counted once.
     """
-    keyed = docs.withColumn("_key", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    keyed = keyed.withColumn("n_words", F.size(words_of(F.col("text"))).cast("long"))
-    spans = find_passages(keyed.select("_key", "text"), benchmark, width).groupBy("_key").agg(
-        F.collect_set(F.struct("at", "length")).alias("spans"), F.collect_set(F.col("item_id").cast("string")).alias("_items")
+    key, hit, items = unused_names(docs, "key", "hit", "items_found")
+    text_key = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    spans = find_passages(docs.select(text_key.alias("key"), "text"), benchmark, width).groupBy("key").agg(
+        F.collect_set(F.struct("at", "length")).alias("spans"), F.collect_set(F.col("item_id").cast("string")).alias("items")
     )
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1)))
-    hits = spans.select("_key", F.size(F.array_distinct(covered)).cast("long").alias("_hit"), F.sort_array("_items").alias("_items"))
+    hits = spans.select(F.col("key").alias(key), F.size(F.array_distinct(covered)).cast("long").alias(hit), F.sort_array("items").alias(items))
     return (
-        keyed.join(hits, "_key", "left")
-        .withColumn("n_hit", F.coalesce("_hit", F.lit(0)).cast("long"))
-        .withColumn("items", F.coalesce("_items", F.array().cast("array<string>")))
+        docs.withColumns({key: text_key, "n_words": F.size(words_of(F.col("text"))).cast("long")})
+        .join(settled(hits), key, "left")
+        .withColumn("n_hit", F.coalesce(hit, F.lit(0)).cast("long"))
+        .withColumn("items", F.coalesce(items, F.array().cast("array<string>")))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (CONTAMINATED_ONE_IN * F.col("n_hit") >= F.col("n_words")))
-        .drop("_key", "_hit", "_items")
+        .drop(key, hit, items)
     )
 
 

@@ -10,14 +10,19 @@ from __future__ import annotations
 import hashlib
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyframe.llm.names import unused_names
+from tidyframe.operators.joins import settled
 from tidyframe.sinks.files import HadoopFiles
 
-SPAN = "array<struct<start:int,rule:int,end:int,kind:string>>"
+#: ``clear`` is where the text between this span and those before it begins.
+SPAN = "array<struct<start:int,rule:int,end:int,kind:string,clear:int>>"
 LEDGER = f"blob_id binary, rule_version string, spans {SPAN}"
 PLACEHOLDER = "[secret]"
+#: Texts are cut into pieces of this many characters (a power of two) to reach any place in them quickly.
+PIECE = 4096
 
 
 @dataclass(frozen=True)
@@ -48,11 +53,7 @@ def rule_version(rules: tuple[SecretRule, ...]) -> str:
 
 
 def _matches(text: Column, number: int, rule: SecretRule) -> Column:
-    """Spans of one rule in code points, end exclusive.
-
-    The pieces between matches give the offsets: a match starts after the pieces and matches
-    before it.
-    """
+    """All matches of one rule in order: characters since the match before, its own, and those of the value."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
@@ -60,22 +61,29 @@ def _matches(text: Column, number: int, rule: SecretRule) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
     )
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + F.coalesce(match["width"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        kept = F.when(match["value"] >= rule.shortest, F.array(span)).otherwise(F.array().cast(SPAN))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
+    def match(entry: Column, place: Column) -> Column:
+        kept = (entry["value"] >= rule.shortest).alias("kept")
+        return F.struct(F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"), place.alias("place"), entry["gap"].alias("gap"), entry["width"].alias("width"), kept)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    spans = F.aggregate(found, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPAN))
+    none = F.array().cast("array<struct<rule:int,kind:string,place:int,gap:int,width:int,kept:boolean>>")
+    return F.when(text.rlike(rule.pattern), F.transform(found, match)).otherwise(none)
 
 
-def secret_spans(text: Column, rules: tuple[SecretRule, ...] = RULES) -> Column:
-    """All spans of all rules, by start and then by the rules' order; none for a null text."""
-    text = F.coalesce(text, F.lit(""))
-    return F.sort_array(F.concat(*[_matches(text, number, rule) for number, rule in enumerate(rules)]))
+def secret_spans(blobs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """(blob_id, spans) of texts with distinct ids: all spans of all rules, by start and then by the rules' order.
+
+    Spans are in code points, end exclusive. A match ends after all that came before it, so running
+    sums over a text's matches place them, in time that grows with the number of matches alone.
+    """
+    found = F.concat(*[_matches(F.col("text"), number, rule) for number, rule in enumerate(rules)])
+    matches = blobs.select("blob_id", F.explode_outer(found).alias("match")).select("blob_id", "match.*")
+    so_far = Window.partitionBy("blob_id", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = matches.withColumn("end", F.sum(F.col("gap") + F.coalesce("width", F.lit(0))).over(so_far).cast("int"))
+    placed = placed.withColumn("start", F.col("end") - F.col("width"))
+    earlier = Window.partitionBy("blob_id").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
+    clear = F.coalesce(F.max(F.when(F.col("kept"), F.col("end"))).over(earlier), F.lit(0))
+    spans = F.collect_list(F.when(F.col("kept"), F.struct("start", "rule", "end", "kind", "clear")))
+    return placed.withColumn("clear", clear).groupBy("blob_id").agg(F.sort_array(spans).cast(SPAN).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:
@@ -86,15 +94,23 @@ def span_text(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by a placeholder; overlapping spans become one."""
 
-    def step(state: Column, span: Column) -> Column:
-        clear = F.when(
-            span["start"] >= state["at"],
-            F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(PLACEHOLDER)),
-        ).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], clear).alias("text"))
+    def part(pieces: Column, start: Column, end: Column | None = None) -> Column:
+        first = F.shiftright(start, PIECE.bit_length() - 1)
+        count = F.size(pieces) if end is None else F.shiftright(end, PIECE.bit_length() - 1) - first + 1
+        length = F.lit(PIECE * 2**18) if end is None else end - start
+        return F.substring(F.array_join(F.slice(pieces, first + 1, count), ""), start.bitwiseAND(PIECE - 1) + 1, length)
+
+    def clean(held: Column) -> Column:
+        hidden = F.transform(
+            F.filter(held["spans"], lambda span: span["start"] >= span["clear"]),
+            lambda span: F.concat(part(held["pieces"], span["clear"], span["start"]), F.lit(PLACEHOLDER)),
+        )
+        rest = F.coalesce(F.array_max(F.transform(held["spans"], lambda span: span["end"])), F.lit(0))
+        return F.concat(F.array_join(hidden, ""), part(held["pieces"], rest))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    # As part of an array's one element, the pieces are cut once and not again for every span.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.transform(F.array(F.struct(pieces.alias("pieces"), spans.alias("spans"))), clean)[0]
 
 
 def _blob_id(text: Column) -> Column:
@@ -114,9 +130,7 @@ def scan_new_blobs(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] =
     if known:
         seen = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == version)
         unseen = unseen.join(seen, "blob_id", "left_anti")
-    unseen.select("blob_id", F.lit(version).alias("rule_version"), secret_spans(F.col("text"), rules).alias("spans")).write.mode(
-        "append"
-    ).parquet(ledger)
+    secret_spans(unseen, rules).select("blob_id", F.lit(version).alias("rule_version"), "spans").write.mode("append").parquet(ledger)
     findings = spark.read.schema(LEDGER).parquet(ledger)
     return findings.where((F.col("rule_version") == version) & (F.size("spans") > 0)).dropDuplicates(["blob_id"])
 
@@ -125,14 +139,15 @@ def with_secrets(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = R
     """Every row with the secret spans of its text, scanned only if the ledger lacks the text.
 
     Null and empty texts have no spans; repeated rows are all kept; a column already named
-    ``into`` is replaced.
+    ``into`` is replaced. Very long texts take time in proportion to their length and matches.
     """
-    found = scan_new_blobs(docs, ledger, rules).select(F.col("blob_id").alias("_blob"), F.col("spans").alias("_found"))
+    blob, found = unused_names(docs, "blob", "found")
+    findings = settled(scan_new_blobs(docs, ledger, rules).select(F.col("blob_id").alias(blob), F.col("spans").alias(found)))
     return (
-        docs.withColumn("_blob", _blob_id(F.col("text")))
-        .join(found, "_blob", "left")
-        .withColumn(into, F.coalesce("_found", F.array().cast(SPAN)))
-        .drop("_blob", "_found")
+        docs.withColumn(blob, _blob_id(F.col("text")))
+        .join(findings, blob, "left")
+        .withColumn(into, F.coalesce(found, F.array().cast(SPAN)))
+        .drop(blob, found)
     )
 
 
