@@ -55,3 +55,20 @@ def test_outliers_are_rejected_within_their_group(spark, odd_docs, no_docs, scra
     assert all(row.kept == (row.doc_id % 20 != 0) for row in found if not row.base_failed)
     assert outliers.quality_report(odd_docs, scratch + "/odd").count() == odd_docs.count()
     assert outliers.quality_report(no_docs, scratch + "/none").count() == 0
+
+
+def test_verdicts_do_not_depend_on_the_size_of_a_source(spark, scratch):
+    # One source writes in capitals, which is usual there but not in its language; every twentieth text is broken.
+    def text(i, source):
+        written = prose(f"{source} {i}", 80)
+        written = written.upper() if source == "notices" else written
+        return written if i % 20 else written.replace(" ", " #%& ")
+
+    rows = [(i, text(i, source), "en", source) for source, count in (("web", 400), ("notices", 240)) for i in range(count)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {}
+    for times in (1, 5):
+        found = outliers.judge_texts(docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times)))), f"{scratch}/{times}")
+        kept[times] = {(row.source, row.doc_id, row.kept) for row in found.collect()}
+    assert kept[1] == kept[5]
+    assert all(verdict == (number % 20 != 0) for _, number, verdict in kept[1])

@@ -1,9 +1,13 @@
 """Quality rules: texts whose statistics are outliers within their language and source.
 
 Fixed limits catch the obvious cases. For the rest, the minimum covariance determinant gives each
-group a centre and scatter that bad texts cannot distort: starting from medians and quartiles, the
-estimates are repeatedly taken from the most central share of the group. A text far from the centre
-by Mahalanobis distance is rejected.
+source of a language a centre and scatter that bad texts cannot distort: starting from medians and
+quartiles, the estimates are repeatedly taken from the most central share of the texts. There are two
+starts, from the source's own texts and from those of its whole language; the result with the smaller
+determinant counts. A text far from the centre by Mahalanobis distance is rejected.
+
+Small sources lean on their language: to the texts of every source are added as many typical texts of
+the language as PRIOR_TEXTS says, which matter less the more texts a source has.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ from tidyframe.llm.hashing import sequence_hashes, word_hashes
 FEWEST_WORDS = 50
 CENTRAL_SHARE = 0.75
 STEPS = 6
-#: Sources with fewer documents of a language are estimated together.
-SMALLEST_GROUP = 200
+#: Texts of the language that are added to those of each of its sources.
+PRIOR_TEXTS = 200
 #: The share of normally distributed texts that would be rejected.
 REJECTED_SHARE = 1e-7
 FEATURES = ("word_length", "symbols", "capitals", "repeats", "line_repeats", "common_word")
@@ -82,14 +86,14 @@ def _distance() -> Column:
 
 
 def _estimate(counts: pd.Series, sums: pd.Series, products: pd.Series) -> pd.DataFrame:
-    """Centre and inverse scatter from the sums of features and of their products."""
+    """Centre, inverse scatter and the scatter's determinant (its logarithm) from sums of features and of their products."""
     rows, size = [], len(FEATURES)
     for count, total, product in zip(counts, sums, products, strict=True):
         centre, scatter = np.array(total) / count, np.zeros((size, size))
         scatter[np.tril_indices(size)] = np.array(product) / count
-        scatter = np.tril(scatter) + np.tril(scatter, -1).T - np.outer(centre, centre)
-        rows.append((centre, np.linalg.inv(scatter + np.diag(LEAST_SPREAD**2)).ravel()))
-    return pd.DataFrame(rows, columns=["centre", "inverse"])
+        scatter = np.tril(scatter) + np.tril(scatter, -1).T - np.outer(centre, centre) + np.diag(LEAST_SPREAD**2)
+        rows.append((centre, np.linalg.inv(scatter).ravel(), np.linalg.slogdet(scatter)[1]))
+    return pd.DataFrame(rows, columns=["centre", "inverse", "determinant"])
 
 
 def _squared_limit() -> float:
@@ -98,39 +102,55 @@ def _squared_limit() -> float:
     return len(FEATURES) * (1 - part + NormalDist().inv_cdf(1 - REJECTED_SHARE) * part**0.5) ** 3
 
 
-def group_estimates(rows: DataFrame, folder: str) -> DataFrame:
-    """Centre and inverse scatter of ``features`` for each ``group``, by repeated concentration.
+def _starts(rows: DataFrame) -> DataFrame:
+    """Medians and quartiles of every source (start 0), and those of its language (start 1)."""
+    size = len(FEATURES)
+    quartiles = [F.percentile_approx(F.col("features")[i], [0.25, 0.5, 0.75]).alias(name) for i, name in enumerate(FEATURES)]
+    spread = [F.greatest((F.col(name)[2] - F.col(name)[0]) / 1.349, F.lit(float(least))) for name, least in zip(FEATURES, LEAST_SPREAD, strict=True)]
+    inverse = F.array(*[1 / (spread[i] * spread[i]) if i == j else F.lit(0.0) for i in range(size) for j in range(size)]).alias("inverse")
+    centre = F.array(*[F.col(name)[1] for name in FEATURES]).alias("centre")
+    own = rows.groupBy("lang", "source").agg(*quartiles).select("lang", "source", F.lit(0).alias("start"), centre, inverse)
+    shared = rows.groupBy("lang").agg(*quartiles).select("lang", F.lit(1).alias("start"), centre, inverse)
+    return own.unionByName(rows.select("lang", "source").distinct().join(shared, "lang"))
+
+
+def source_estimates(rows: DataFrame, folder: str) -> DataFrame:
+    """Centre and inverse scatter of ``features`` for each ``lang`` and ``source``, by repeated concentration.
 
-    Every step is two aggregations over all rows, combined before the shuffle, so a group of any
-    size is spread over all tasks. The few numbers of each group are kept in the shared folder.
+    Every step is two aggregations over all rows, combined before the shuffle, so a source of any
+    size is spread over all tasks. The few numbers of each source are kept in the shared folder.
     """
-    spark, size = rows.sparkSession, len(FEATURES)
-    estimate = F.pandas_udf(_estimate, "centre array<double>, inverse array<double>")
+    spark, size, group = rows.sparkSession, len(FEATURES), ["lang", "source", "start"]
+    estimate = F.pandas_udf(_estimate, "centre array<double>, inverse array<double>, determinant double")
     feature = [F.col("features")[i] for i in range(size)]
-    quartiles = [F.percentile_approx(value, [0.25, 0.5, 0.75]).alias(name) for value, name in zip(feature, FEATURES, strict=True)]
-    spread = [F.greatest((F.col(name)[2] - F.col(name)[0]) / 1.349, F.lit(float(least))) for name, least in zip(FEATURES, LEAST_SPREAD, strict=True)]
-    inverse = [1 / (spread[i] * spread[i]) if i == j else F.lit(0.0) for i in range(size) for j in range(size)]
-    found = rows.groupBy("group").agg(*quartiles)
-    found = found.select("group", F.array(*[F.col(name)[1] for name in FEATURES]).alias("centre"), F.array(*inverse).alias("inverse"))
+    products = [feature[i] * feature[j] for i in range(size) for j in range(i + 1)]
+    totals = {"texts": F.count("*"), **{f"sum_{k}": F.sum(value) for k, value in enumerate([*feature, *products])}}
+
+    def leaning(name: str) -> Column:
+        return F.col(name) + PRIOR_TEXTS * F.col(f"lang_{name}") / F.col("lang_texts")
+
+    found = _starts(rows)
     for step in range(STEPS + 1):
         found.write.parquet(path := posixpath.join(folder, f"step-{step}"))
         known = spark.read.parquet(path)
         if step == STEPS:
-            return known
-        placed = rows.join(known, "group").withColumn("distance", _distance())
-        placed.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit")).write.parquet(f"{path}-limits")
-        central = placed.join(spark.read.parquet(f"{path}-limits"), "group").where("distance <= limit")
-        products = [F.sum(feature[i] * feature[j]) for i in range(size) for j in range(i + 1)]
-        sums = central.groupBy("group").agg(
-            F.count("*").alias("count"), F.array(*map(F.sum, feature)).alias("sums"), F.array(*products).alias("products")
-        )
-        found = sums.select("group", estimate("count", "sums", "products").alias("own")).select("group", "own.*")
+            best = F.min_by(F.struct("centre", "inverse"), F.struct("determinant", "start")).alias("best")
+            return known.groupBy("lang", "source").agg(best).select("lang", "source", "best.*")
+        placed = rows.join(known, ["lang", "source"]).withColumn("distance", _distance())
+        placed.groupBy(*group).agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit")).write.parquet(f"{path}-limits")
+        central = placed.join(spark.read.parquet(f"{path}-limits"), group).where("distance <= limit")
+        central.groupBy(*group).agg(*[total.alias(name) for name, total in totals.items()]).write.parquet(f"{path}-sums")
+        sums = spark.read.parquet(f"{path}-sums")
+        shared = sums.groupBy("lang", "start").agg(*[F.sum(name).alias(f"lang_{name}") for name in totals])
+        values = [leaning(name) for name in totals]
+        added = estimate(values[0], F.array(*values[1 : size + 1]), F.array(*values[size + 1 :]))
+        found = sums.join(shared, ["lang", "start"]).select(*group, added.alias("own")).select(*group, "own.*")
 
 
 def judge_texts(docs: DataFrame, folder: str) -> DataFrame:
     """Every row of (doc_id, text, lang, source) with its statistics, ``base_failed`` and ``kept``.
 
-    A null language or source is a group value of its own. ``folder`` is a new shared folder for the
+    A null language or source is a value of its own. ``folder`` is a new shared folder for the
     statistics, which are taken once.
     """
     spark = docs.sparkSession
@@ -138,14 +158,9 @@ def judge_texts(docs: DataFrame, folder: str) -> DataFrame:
     rows = spark.read.parquet(path)
     keys = [F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")).alias(name) for name in ("lang", "source")]
     rows = rows.select(*[c for c in rows.columns if c not in ("lang", "source")], *keys)
-    rows.where("not base_failed").groupBy("lang", "source").count().where(F.col("count") >= SMALLEST_GROUP).drop("count").withColumn(
-        "group", F.to_json(F.struct("lang", "source"))
-    ).write.parquet(posixpath.join(folder, "groups"))
-    own = spark.read.parquet(posixpath.join(folder, "groups"))
-    rows = rows.join(own, ["lang", "source"], "left").withColumn("group", F.coalesce("group", F.to_json(F.struct("lang"))))
-    usual = group_estimates(rows.where("not base_failed").select("group", "features"), posixpath.join(folder, "estimates"))
+    usual = source_estimates(rows.where("not base_failed").select("lang", "source", "features"), posixpath.join(folder, "estimates"))
     near = F.coalesce(_distance() <= _squared_limit(), F.lit(True))
-    return rows.join(usual, "group", "left").withColumn("kept", ~F.col("base_failed") & near)
+    return rows.join(usual, ["lang", "source"], "left").withColumn("kept", ~F.col("base_failed") & near)
 
 
 def quality_report(docs: DataFrame, folder: str) -> DataFrame:
