@@ -120,3 +120,14 @@ def test_error_sample_holds_every_combination(spark, small_tables):
     counts = {row.validation_errors: row["count"] for row in invalid.groupBy("validation_errors").count().collect()}
     assert {row.validation_errors: row["count"] for row in sample.groupBy("validation_errors").count().collect()} == {e: min(3, n) for e, n in counts.items()}
     assert sample.exceptAll(invalid).isEmpty()
+
+
+def test_column_profile_counts_each_column_by_itself(spark):
+    from tidyframe.operators.profile import column_profile
+
+    rows = [("a", 0.0), (" ", -0.0), ("", float("nan")), (None, float("nan")), ("a", None), ("A", 1.0)]
+    found = column_profile(spark.createDataFrame(rows, "value string, number double"))
+    assert sorted(map(tuple, found.collect())) == [("number", 1, 0, 3), ("value", 1, 2, 4)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    nothing = column_profile(spark.createDataFrame([], "value string"))
+    assert [tuple(row) for row in nothing.collect()] == [("value", 0, 0, 0)]

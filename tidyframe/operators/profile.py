@@ -1,11 +1,12 @@
 """Column profiles, value maps, re-sent records and landing lag.
 
-All profiles are single aggregates over the data (plus at most one shuffle),
-never a loop of per-column jobs.
+Every profile is one query of plain aggregates.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,28 +21,22 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: null_count, blank_count (strings only) and distinct_count.
 
     Distinct counts compare exact values (NaN is one value, 0.0 equals -0.0).
-    All counts come from one aggregate; Spark evaluates the per-column
-    distinct counts with a single expanded shuffle, after map-side
-    de-duplication.
+    Every column is counted by value on its own, so a task holds the distinct
+    values of one column at a time, and a columnar source reads each column once.
     """
-    aggs = []
-    for field in df.schema.fields:
-        c = col(field.name)
-        blank = (
-            F.count_if(trim_spaces(c) == F.lit("")) if isinstance(field.dataType, T.StringType) else F.lit(0)
+
+    def profile(field: T.StructField) -> DataFrame:
+        values = df.select(col(field.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("records"))
+        value, records = F.col("value"), F.col("records")
+        blank = trim_spaces(value) == F.lit("") if isinstance(field.dataType, T.StringType) else F.lit(False)
+        return values.agg(
+            F.lit(field.name).alias("column_name"),
+            F.coalesce(F.sum(F.when(value.isNull(), records)), F.lit(0)).cast("bigint").alias("null_count"),
+            F.coalesce(F.sum(F.when(blank, records)), F.lit(0)).cast("bigint").alias("blank_count"),
+            F.count(value).cast("bigint").alias("distinct_count"),
         )
-        aggs += [
-            F.count_if(c.isNull()).cast("bigint"),
-            blank.cast("bigint"),
-            F.count_distinct(c).cast("bigint"),
-        ]
-    n = len(df.columns)
-    wide = df.agg(*[a.alias(f"m{i}") for i, a in enumerate(aggs)])
-    rows = ", ".join(
-        "'{}', m{}, m{}, m{}".format(name.replace("'", "\\'"), 3 * i, 3 * i + 1, 3 * i + 2)
-        for i, name in enumerate(df.columns)
-    )
-    return wide.selectExpr(f"stack({n}, {rows}) AS (column_name, null_count, blank_count, distinct_count)")
+
+    return functools.reduce(DataFrame.unionAll, map(profile, df.schema.fields))
 
 
 def value_map(df: DataFrame, column: str) -> DataFrame:
