@@ -49,6 +49,20 @@ def test_single_file_error_report_keeps_padding(spark, scratch):
         assert fh.readline().startswith("txn_id,customer_id")
 
 
+def test_single_file_is_written_from_packed_rows(spark, scratch, monkeypatch):
+    sizes = {}
+    move = files.HadoopFiles.move
+
+    def moved(self, source, target):
+        sizes["packed"] = self.size(os.path.join(os.path.dirname(os.path.dirname(source)), "packed"))
+        move(self, source, target)
+
+    monkeypatch.setattr(files.HadoopFiles, "move", moved)
+    path = os.path.join(scratch, "repeated.csv")
+    files.write_single_csv(spark.range(20_000).select(F.lit("the same long text " * 5).alias("text")), path)
+    assert os.path.getsize(path) > 20 * sizes["packed"] > 0
+
+
 def test_empty_error_report_is_one_line(spark, scratch):
     path = os.path.join(scratch, "none.csv")
     files.write_single_csv(clean(frame(spark)).invalid.limit(0), path)
