@@ -63,6 +63,21 @@ def test_single_file_is_written_from_packed_rows(spark, scratch, monkeypatch):
     assert os.path.getsize(path) > 20 * sizes["packed"] > 0
 
 
+@pytest.mark.parametrize("broken", [False, True])
+def test_single_file_is_read_in_parallel(spark, scratch, broken):
+    texts = [' a "quoted", text ', "carriage\rreturn", "plain", *(["two\nlines"] if broken else [])]
+    rows = spark.range(5_000).select("id", F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % len(texts) + 1).cast("int")).alias("text"))
+    path = os.path.join(scratch, "rows.csv")
+    files.write_single_csv(rows, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = files.read_single_csv(spark, path, rows.schema)
+        assert (back.rdd.getNumPartitions() > 1) is not broken
+        assert sorted(back.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_empty_error_report_is_one_line(spark, scratch):
     path = os.path.join(scratch, "none.csv")
     files.write_single_csv(clean(frame(spark)).invalid.limit(0), path)
