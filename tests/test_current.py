@@ -9,6 +9,7 @@ from tidyframe.plans.current import CurrentTransactions
 from tidyframe.plans.incremental import BatchLoader, mend_misspellings
 from tidyframe.plans.pipeline import clean
 from tidyframe.plans.transactions import transactions
+from tidyframe.sinks import tables
 from tidyframe.sinks.files import HadoopFiles
 from tidyframe.sinks.folders import Conflict
 from tidyframe.sinks.tables import KeyedTable
@@ -182,3 +183,14 @@ def test_only_well_known_misspellings_are_mended(spark):
     rows = [(amount, date, amounts[amount], dates[date]) for amount in amounts for date in dates]
     mended = mend_misspellings(spark.createDataFrame(rows, "amount string, txn_date string, a string, d string"))
     assert mended.where("not (amount <=> a and txn_date <=> d)").isEmpty()
+
+
+def test_a_large_bucket_is_dealt_to_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 4_000)
+    table, files = KeyedTable(spark, scratch, "id", buckets=2), HadoopFiles(spark)
+    for value in (1, 2):
+        table.merge(spark.range(5_000).withColumn("value", F.lit(value)))
+        for bucket, folder in table.state()["folders"].items():
+            parts = [path for path in files.list(f"{folder}/{tables.BUCKET}={bucket}") if path.endswith(".parquet")]
+            assert len(parts) > 2
+        assert sorted(map(tuple, table.read().collect())) == [(number, value) for number in range(5_000)]
