@@ -194,3 +194,11 @@ def test_a_large_bucket_is_dealt_to_several_tasks(spark, scratch, monkeypatch):
             parts = [path for path in files.list(f"{folder}/{tables.BUCKET}={bucket}") if path.endswith(".parquet")]
             assert len(parts) > 2
         assert sorted(map(tuple, table.read().collect())) == [(number, value) for number in range(5_000)]
+
+
+def test_tasks_of_a_merge_get_even_shares(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 4_000)
+    table = KeyedTable(spark, scratch, "id", buckets=2)
+    table.merge(spark.range(20_000).withColumn("value", F.lit(1)))
+    shares = [row["count"] for row in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert len(shares) > 20 and max(shares) < 1.5 * sum(shares) / len(shares)
