@@ -47,3 +47,13 @@ def test_months_follow_each_other(spark, scratch, arrivals, monkeypatch):
 def test_nothing_arrived(spark, scratch, arrivals):
     months = MonthEnds(spark, scratch)
     assert months.run(*(rows.limit(0) for rows in arrivals)) == []
+
+
+def test_a_month_writes_its_own_rows_only(spark, scratch, arrivals):
+    months = MonthEnds(spark, scratch)
+    months.run(*arrivals)
+    layers = {row.key_version: row["count"] for row in months.table.rows.layers().groupBy("key_version").count().collect()}
+    assert layers == {1: 3, 2: 2, 3: 2, 4: 3}
+    state = sorted(map(tuple, months.table.read().collect()), key=repr)
+    months.table.upsert(arrivals[0])
+    assert sorted(map(tuple, months.table.read().collect()), key=repr) == state

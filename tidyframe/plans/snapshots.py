@@ -1,9 +1,10 @@
 """Month-end reports of the current transactions.
 
-The current table is carried forward month by month. A month merges what arrived in it, then reports
-how the state differs from that of the month before, which the table still holds. The report is kept
-in a file of its own, so a finished month is not run again; a month that was stopped is repeated,
-which changes nothing that it had already done.
+The current table is carried forward month by month. A month adds what arrived in it as a layer of its
+own, so it costs no more than its own rows. The reports tell how the state of each month differs from
+that of the month before; all months that lack one are found in a single pass over the table. A report
+is kept in a file of its own, so a finished month is not run again, and after a stop the run goes on with
+the layers and reports that are missing.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.functions.dates import utc_date
-from tidyframe.plans.current import KEY, LAST_CHANGE, CurrentTransactions
+from tidyframe.plans.current import CurrentTransactions
 from tidyframe.plans.transactions import transactions
 from tidyframe.plans.workspace import job_folder
 from tidyframe.sinks.files import HadoopFiles
@@ -52,31 +53,29 @@ class MonthEnds:
 
     def run(self, landed: DataFrame, changes: DataFrame) -> list[str]:
         """Take in all months that are not finished, in order; return them."""
-        finished = self._finished()
-        version = json.loads(self.files.read_text(finished[max(finished)]))["version"] if finished else 0
-        done = []
+        finished, versions = self._finished(), {}
         for month in sorted(arrival_months(landed, "ingested_at") | arrival_months(changes, "changed_at")):
-            if (name := month.isoformat()) in finished:
-                continue
-            before, version = version, self.table.advance(arrived_in(landed, "ingested_at", month), arrived_in(changes, "changed_at", month))
-            report = self._differences(before, version) | {"version": version}
-            report["month_end"] = month.replace(day=calendar.monthrange(month.year, month.month)[1]).isoformat()
-            self.files.create_text(posixpath.join(self.reports, f"{name}.json"), json.dumps(report))
-            done.append(name)
+            if (name := month.isoformat()) not in finished:
+                versions[month] = self.table.advance_by(name, arrived_in(landed, "ingested_at", month), arrived_in(changes, "changed_at", month))
+        if versions:
+            self._report(versions)
         self.table.note(changes)
-        return done
-
-    def _differences(self, before: int, after: int) -> dict:
-        now = self.table.read(after).select(KEY, F.lit(1).alias("now"), F.col(LAST_CHANGE).isNotNull().alias("corrected"))
-        then = self.table.read(before).select(KEY, F.lit(1).alias("then")) if before else now.select(KEY, F.lit(1).alias("then")).limit(0)
-        both = then.join(now, KEY, "full_outer")
-        counts = both.agg(
-            F.count("now").alias("present"),
-            F.count_if(F.col("corrected")).alias("corrected"),
-            F.count_if(F.col("then").isNull()).alias("added"),
-            F.count_if(F.col("now").isNull()).alias("removed"),
-        )
-        return counts.head().asDict()
+        return [month.isoformat() for month in versions]
+
+    def _report(self, versions: dict[dt.date, int]) -> None:
+        """Write the reports of months, given the version of the table that each led to."""
+        # One row per month: their number grows with the calendar only.
+        steps = {row.version: row for row in self.table.steps().collect()}
+        for month, version in versions.items():
+            until, own = [step for number, step in steps.items() if number <= version], steps.get(version)
+            report = {
+                "month_end": month.replace(day=calendar.monthrange(month.year, month.month)[1]).isoformat(),
+                "present": sum(step.added - step.removed for step in until),
+                "corrected": sum(step.corrected for step in until),
+                "added": own.added if own else 0,
+                "removed": own.removed if own else 0,
+            }
+            self.files.create_text(posixpath.join(self.reports, f"{month.isoformat()}.json"), json.dumps(report))
 
     def read(self) -> DataFrame:
         """One row per finished month."""
